@@ -66,6 +66,7 @@ def stream_landing(
         .option("wholetext", True)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
+        .option("maxFileAge", "3650d")
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
