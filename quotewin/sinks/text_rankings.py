@@ -59,7 +59,7 @@ def read_ranked(spark: SparkSession, out: str, analysis: str) -> DataFrame:
     """Reads the files of one analysis back as ``analysis, window_key, line_no, symbol,
     line``, numbering the lines of each file from 1."""
     path = f"{out.rstrip('/')}/{analysis}"
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     parts = F.split(F.regexp_replace("value", "\n$", ""), "\n")
     rows = files.select("window_key", F.posexplode(parts).alias("_pos", "line"))
     first = F.regexp_extract("line", r"^\[([^,\]]*)", 1)

@@ -92,12 +92,13 @@ def windowed_state(items: DataFrame, analysis: str, time_col: str, delay: str) -
         return timed.groupBy(_window(time_col, analysis).alias("window"), "is_bar", "symbol").agg(
             F.collect_list(item).alias("items")
         )
-    bars = timed.where(F.col("is_bar"))
+    # Lines without bars stay in the plan, in groups of their own, so that their arrival
+    # moves the watermark; a filter here would be pushed below the watermark.
     if analysis == "hvt":
         aggs = [checked_sum("volume").alias("total_volume")]
     else:
         aggs = [F.avg("close").alias("avg_close"), F.avg("open").alias("avg_open")]
-    return bars.groupBy(_window(time_col, analysis).alias("window"), "symbol").agg(*aggs)
+    return timed.groupBy(_window(time_col, analysis).alias("window"), "is_bar", "symbol").agg(*aggs)
 
 
 def finish_rsi_items(groups: DataFrame, min_lines: int = 10) -> DataFrame:
@@ -130,9 +131,9 @@ def finish_batch(groups: DataFrame, analysis: str, min_lines: int = 10) -> DataF
     """Closed windows of one micro-batch to their finished ranking."""
     if analysis == "rsi":
         return finish_rsi_items(groups, min_lines)
-    flat = groups.select(
+    flat = groups.where(F.col("is_bar")).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*"
-    ).drop("window")
+    ).drop("window", "is_bar")
     if analysis == "sma":
         return ind.finish_moving_average(flat)
     if analysis == "mps":

@@ -74,10 +74,11 @@ def upsert_stream(spark: SparkSession, bars: DataFrame, table: str, checkpoint:
 
 
 def dedupe_stream(bars: DataFrame, delay: str = "2 minutes") -> DataFrame:
-    """Passes each (symbol, ts) once. The watermark on bar time bounds the state: a
-    key is forgotten once the watermark passes its minute, and bars older than the
-    watermark are dropped as late."""
-    return bars.withWatermark("ts", delay).dropDuplicates(["symbol", "ts"])
+    """Passes each (symbol, ts) once among the rows that land within ``delay`` of its
+    first arrival. The watermark is on arrival time, which a landing stream follows,
+    so a bar seen for the first time is never dropped however old its minute; the
+    state holds a key only until the watermark passes its first arrival plus the delay."""
+    return bars.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(["symbol", "ts"])
 
 
 def write_deduped(bars: DataFrame, out: str, checkpoint: str, every: str | None = None):
