@@ -53,11 +53,12 @@ def wall_time(c: Column | str, tz: str = EXCHANGE_TZ) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text read as wall time in ``tz``; any other form, or a
     date that does not exist, gives NULL. Independent of the session time zone."""
     t = _col(c)
+    parts = F.split(t, "[- :]")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(t, _WALL_TIME, i).cast("int")
+        return parts[i].cast("int")
 
-    made = F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), part(6), F.lit(tz))
+    made = F.try_make_timestamp(part(0), part(1), part(2), part(3), part(4), part(5), F.lit(tz))
     return F.when(t.rlike(_WALL_TIME), made)
 
 

@@ -10,7 +10,7 @@ from quotewin.plans.rankings import four_analyses, union_rankings
 from quotewin.scratch import fresh_folder
 from quotewin.sinks.tables import utc_day
 from quotewin.sources import polls
-from quotewin.sources.tables import read_table
+from quotewin.sources.tables import read_table, spread
 
 # Row order and poll identity of bars parsed from poll files.
 POLL_ORDER = ("file_path", "line_no", "position")
@@ -19,7 +19,7 @@ POLL_IDENTITY = ("file_path", "line_no")
 
 def poll_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing folder as stored lines: file_path, line_no, modified_ts, value."""
-    return read_table(spark, tables_dir, "poll_lines").select(*polls.LINE_COLS)
+    return spread(read_table(spark, tables_dir, "poll_lines").select(*polls.LINE_COLS))
 
 
 def parse_poll_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewin.functions import is_json_array, is_json_object, to_price, to_volume, trimmed, wall_time
+from quotewin.functions import to_price, to_volume, trimmed, wall_time
 from quotewin.schemas import POLL_BAR_COLUMNS, PRICE_FIELDS, QUOTE_TEXT
 
 LINE_COLS = ["file_path", "line_no", "modified_ts", "value"]
@@ -74,27 +74,54 @@ def stream_landing(
     return _file_lines(files, folder)
 
 
+def line_objects(lines: DataFrame) -> DataFrame:
+    """Adds ``_arr`` (the line's elements as JSON text when it is an array) and
+    ``_objects`` (its object elements with their 0-based position; a bare object is
+    the single element at position 0). Each parse runs once, in its own projection:
+    Spark keeps a projection whose costly output is used more than once."""
+    keep = list(lines.columns)
+    text = lines.select(*keep, trimmed("value").alias("_t"))
+    t = F.col("_t")
+    parsed = text.select(
+        *keep,
+        "_t",
+        F.when(t.startswith("["), F.from_json(t, "array<string>")).alias("_arr"),
+        F.when(t.startswith("{"), F.from_json(t, "map<string,string>")).alias("_obj"),
+    )
+    indexed = F.when(
+        F.col("_arr").isNotNull(),
+        F.transform("_arr", lambda e, i: F.struct(i.alias("pos"), e.alias("elem"))),
+    ).when(F.col("_obj").isNotNull(), F.array(F.struct(F.lit(0).alias("pos"), t.alias("elem"))))
+    # Elements come back re-serialized, so an object element is text starting with '{'.
+    objects = F.filter(indexed, lambda x: x["elem"].startswith("{"))
+    return parsed.select(*keep, "_arr", objects.alias("_objects"))
+
+
 def parse_poll_lines(lines: DataFrame) -> DataFrame:
     """One row per quote of every line, each field kept as text: a JSON string as is,
     a JSON number as its literal, null or a missing field as NULL. Columns
     ``file_path, line_no, position, symbol, timestamp, open .. volume`` plus the
     line's ``modified_ts``."""
-    t = trimmed("value")
-    elems = F.when(is_json_array("value"), F.from_json(t, "array<string>")).when(
-        is_json_object("value"), F.array(t)
+    keep = ["file_path", "line_no", "modified_ts"]
+    # explode_outer and a filter on its output: with a plain explode Spark infers a
+    # non-empty-array filter and pushes it, with the whole parse, below the shuffle.
+    elems = (
+        line_objects(lines.select(*keep, "value"))
+        .select(*keep, F.explode_outer("_objects").alias("_x"))
+        .where(F.col("_x").isNotNull())
     )
-    exploded = lines.select(
-        "file_path", "line_no", "modified_ts", F.posexplode(elems).alias("position", "_elem")
+    quotes = elems.select(
+        *keep,
+        F.col("_x.pos").cast("int").alias("position"),
+        F.from_json(F.col("_x.elem"), QUOTE_TEXT).alias("_q"),
     )
-    objects = exploded.where(is_json_object("_elem"))
-    q = F.from_json("_elem", QUOTE_TEXT)
-    return objects.select(
+    return quotes.select(
         "file_path",
         "line_no",
-        F.col("position").cast("int").alias("position"),
-        q["symbol"].alias("symbol"),
-        q["timestamp"].alias("timestamp"),
-        *[q["priceData"][f].alias(f) for f in PRICE_FIELDS],
+        "position",
+        F.col("_q.symbol").alias("symbol"),
+        F.col("_q.timestamp").alias("timestamp"),
+        *[F.col("_q.priceData")[f].alias(f) for f in PRICE_FIELDS],
         "modified_ts",
     )
 
@@ -103,13 +130,12 @@ def bad_poll_lines(lines: DataFrame) -> DataFrame:
     """The lines that give no quote, with reason ``empty`` for ``[]`` and ``invalid``
     for everything else: broken or truncated text, JSON that is neither array nor
     object, or an array without an object element."""
-    t = trimmed("value")
-    arr = F.from_json(t, "array<string>")
-    has_object = F.exists(arr, lambda e: is_json_object(e))
-    gives = is_json_object("value") | (is_json_array("value") & has_object)
-    empty = is_json_array("value") & (F.size(arr) == 0)
-    reason = F.when(empty, "empty").otherwise("invalid")
-    return lines.where(~gives).select("file_path", "line_no", "modified_ts", reason.alias("reason"), "value")
+    staged = line_objects(lines.select(*LINE_COLS))
+    # A line without object elements is the one row explode_outer gives it with a NULL
+    # element, so one pass over the parsed lines finds them.
+    rows = staged.select(*LINE_COLS, F.size("_arr").alias("_n"), F.explode_outer("_objects").alias("_x"))
+    reason = F.when(F.col("_n") == 0, "empty").otherwise("invalid")
+    return rows.where(F.col("_x").isNull()).select("file_path", "line_no", "modified_ts", reason.alias("reason"), "value")
 
 
 def quotes_to_bars(quotes: DataFrame) -> DataFrame:

@@ -9,3 +9,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Reads ``<folder>/<name>.parquet``. Column pruning and filters in the caller's
     plan reach the Parquet scan."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a batch input over every core before CPU-heavy parsing when the scan
+    yields fewer splits than the cluster has task slots, as a small file does. A
+    large input already has more splits than slots and is left alone, unshuffled."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -22,14 +22,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotewin.functions import checked_sum, gain_loss, is_json_object, rsi_score, to_price, to_volume, trimmed, wall_time
-from quotewin.functions import is_json_array
+from quotewin.functions import checked_sum, gain_loss, rsi_score, to_price, to_volume, wall_time
 from quotewin.operators import indicators as ind
 from quotewin.operators.ranking import rank_symbols
 from quotewin.schemas import QUOTE_TEXT
 from quotewin.sinks.console import show_ranked
 from quotewin.sinks.text_rankings import LINE_COLUMNS, write_ranked
-from quotewin.sources.polls import stream_landing
+from quotewin.sources.polls import line_objects, stream_landing
 
 ANALYSES = ("sma", "mps", "rsi", "hvt")
 SLIDE = {"sma": "5 minutes", "mps": "5 minutes", "rsi": "1 minute", "hvt": None}
@@ -55,25 +54,25 @@ def line_items(lines: DataFrame) -> DataFrame:
     ``is_bar`` true, or a single row with ``is_bar`` false when the line holds no
     object. Columns ``file_path, line_no, position, is_bar, symbol, ts, open, close,
     volume, arrival_ts``."""
-    t = trimmed("value")
-    elems = F.when(is_json_array("value"), F.from_json(t, "array<string>")).when(
-        is_json_object("value"), F.array(t)
+    keep = ["file_path", "line_no", "modified_ts"]
+    staged = line_objects(lines.select(*keep, "value"))
+    rows = staged.select(*keep, F.explode_outer("_objects").alias("_x"))
+    parsed = rows.select(
+        *keep,
+        F.col("_x.pos").cast("int").alias("position"),
+        F.col("_x").isNotNull().alias("is_bar"),
+        F.from_json(F.col("_x.elem"), QUOTE_TEXT).alias("_q"),
     )
-    objects = F.filter(F.coalesce(elems, F.array()), lambda e: is_json_object(e))
-    rows = lines.select(
-        "file_path", "line_no", "modified_ts", F.posexplode_outer(objects).alias("position", "_elem")
-    )
-    q = F.from_json("_elem", QUOTE_TEXT)
-    return rows.select(
+    return parsed.select(
         "file_path",
         "line_no",
-        F.col("position").cast("int").alias("position"),
-        F.col("_elem").isNotNull().alias("is_bar"),
-        q["symbol"].alias("symbol"),
-        wall_time(q["timestamp"]).alias("ts"),
-        to_price(q["priceData"]["open"]).alias("open"),
-        to_price(q["priceData"]["close"]).alias("close"),
-        to_volume(q["priceData"]["volume"]).alias("volume"),
+        "position",
+        "is_bar",
+        F.col("_q.symbol").alias("symbol"),
+        wall_time(F.col("_q.timestamp")).alias("ts"),
+        to_price(F.col("_q.priceData.open")).alias("open"),
+        to_price(F.col("_q.priceData.close")).alias("close"),
+        to_volume(F.col("_q.priceData.volume")).alias("volume"),
         F.col("modified_ts").alias("arrival_ts"),
     )
 
