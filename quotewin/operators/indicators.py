@@ -101,40 +101,45 @@ def bar_changes(
     """Pairs every bar with the bar before it in its symbol's order (``time_col``, then
     ``order_cols``) and adds ``prev_close``, ``prev_ts``, ``gain`` and ``loss``.
 
-    The predecessor is found without putting a whole symbol in one task: rows are
-    numbered inside each (symbol, bar time) group, and the first row of a group takes
-    the last close of the symbol's previous bar time from a per-minute summary. That
-    summary has one row per symbol and distinct bar time, so its size follows the
-    time span, not the number of landed copies. NULL-symbol rows get no predecessor.
+    The predecessor is found without putting a whole symbol in one task. Rows are
+    ordered inside each (symbol, bar time) group, which also yields the group's last
+    close; the first row of a group takes the last close of the symbol's previous bar
+    time from a per-minute summary. The summary has one row per symbol and distinct
+    bar time, so its size follows the time span, not the number of landed copies, and
+    joining it back does not move the bars again. NULL-symbol rows get no predecessor.
     """
     t = F.col(time_col)
-    timed = bars.where(t.isNotNull())
     order = [F.col(c) for c in order_cols]
-    last = (
-        timed.where(F.col("symbol").isNotNull())
-        .groupBy("symbol", time_col)
-        .agg(F.max_by(F.struct("close"), F.struct(*order)).alias("_last"))
+    inside = Window.partitionBy("symbol", time_col).orderBy(*order)
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stepped = bars.where(t.isNotNull()).select(
+        *bars.columns,
+        F.row_number().over(inside).alias("_rn"),
+        F.lag("close").over(inside).alias("_lag"),
+        F.last("close").over(whole).alias("_last"),
     )
+    minutes = stepped.where((F.col("_rn") == 1) & F.col("symbol").isNotNull()).select("symbol", time_col, "_last")
     by_minute = Window.partitionBy("symbol").orderBy(time_col)
-    prev_minute = last.select(
+    prev_minute = minutes.select(
         "symbol",
         time_col,
-        F.lag(F.col("_last.close")).over(by_minute).alias("_pm_close"),
+        F.lag("_last").over(by_minute).alias("_pm_close"),
         F.lag(t).over(by_minute).alias("_pm_ts"),
     )
-    joined = timed.join(prev_minute, ["symbol", time_col], "left")
-    inside = Window.partitionBy("symbol", time_col).orderBy(*order)
-    first = F.row_number().over(inside) == 1
+    joined = stepped.join(prev_minute, ["symbol", time_col], "left")
+    first = F.col("_rn") == 1
     no_symbol = F.col("symbol").isNull()
     prev_close = (
-        F.when(no_symbol, F.lit(None).cast("double"))
-        .when(first, F.col("_pm_close"))
-        .otherwise(F.lag("close").over(inside))
+        F.when(no_symbol, F.lit(None).cast("double")).when(first, F.col("_pm_close")).otherwise(F.col("_lag"))
     )
     prev_ts = F.when(no_symbol, F.lit(None).cast("timestamp")).when(first, F.col("_pm_ts")).otherwise(t)
     out = joined.withColumn("prev_close", prev_close).withColumn("prev_ts", prev_ts)
     gain, loss = gain_loss("close", "prev_close")
-    return out.withColumn("gain", gain).withColumn("loss", loss).drop("_pm_close", "_pm_ts")
+    return (
+        out.withColumn("gain", gain)
+        .withColumn("loss", loss)
+        .drop("_rn", "_lag", "_last", "_pm_close", "_pm_ts")
+    )
 
 
 def gain_loss_means(

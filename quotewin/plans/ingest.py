@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotewin.operators.bars import late_rows
 from quotewin.plans.rankings import four_analyses, union_rankings
-from quotewin.scratch import fresh_folder
+from quotewin.scratch import fresh_folder, shared_root
 from quotewin.sinks.tables import utc_day
 from quotewin.sources import polls
 from quotewin.sources.tables import read_table, spread
@@ -58,10 +58,17 @@ def late_poll_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_rows(bars.select(*cols)).select(*cols, "window_end", "delay_seconds")
 
 
+def parsed_once(bars: DataFrame) -> DataFrame:
+    """Materializes parsed bars once in the shared checkpoint folder, so that several
+    analyses read typed rows instead of each parsing the JSON again."""
+    shared_root(bars.sparkSession)
+    return bars.checkpoint(eager=True)
+
+
 def poll_files_event_time_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four analyses over the bars of the poll files, windowed by bar time; a poll
     is a line."""
-    bars = polls.poll_bars(poll_lines(spark, tables_dir))
+    bars = parsed_once(polls.poll_bars(poll_lines(spark, tables_dir)))
     return union_rankings(four_analyses(bars, "ts", POLL_ORDER, POLL_IDENTITY))
 
 
@@ -69,7 +76,7 @@ def arrival_rankings(lines: DataFrame) -> DataFrame:
     """The four analyses over the bars of poll lines with windows chosen by arrival
     time, the gate counting every arrived line, bars or not: what the arrival-time
     stream emits, computed as one batch."""
-    bars = polls.poll_bars(lines)
+    bars = parsed_once(polls.poll_bars(lines))
     arrived = lines.select("file_path", "line_no", F.col("modified_ts").alias("arrival_ts"))
     return union_rankings(four_analyses(bars, "arrival_ts", POLL_ORDER, POLL_IDENTITY, gate_rows=arrived))
 
