@@ -14,8 +14,6 @@ EXCHANGE_TZ = "America/New_York"
 
 # A plain decimal: optional sign, digits with an optional fraction, or a bare fraction.
 _DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
-# A price may also carry an exponent, the form a JSON number can take.
-_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # The only accepted time text: yyyy-MM-dd HH:mm:ss.
 _WALL_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
@@ -33,10 +31,11 @@ def trimmed(c: Column | str) -> Column:
 
 
 def to_price(c: Column | str) -> Column:
-    """Text to double. Decimal text (spaces allowed) or a JSON number's literal parses;
-    anything else, such as ``n/a``, ``NaN`` or empty text, gives NULL."""
+    """Text to double. Decimal text (spaces allowed) parses, as does a JSON number,
+    which Spark's JSON reader hands over in decimal form; anything else, such as
+    ``n/a``, ``NaN``, ``1e3`` or empty text, gives NULL."""
     t = trimmed(c)
-    return F.when(t.rlike(_NUMBER), t.try_cast("double"))
+    return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
 
 
 def to_volume(c: Column | str) -> Column:

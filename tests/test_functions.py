@@ -26,7 +26,7 @@ def test_to_volume(spark, text, expected):
 @pytest.mark.parametrize(
     "text,expected",
     [("101.2300", 101.23), (" 1.5 ", 1.5), ("1.5", 1.5), ("n/a", None), ("", None), (None, None),
-     ("NaN", None), ("Infinity", None), ("-3", -3.0), ("2e2", 200.0)],
+     ("NaN", None), ("Infinity", None), ("-3", -3.0), ("2e2", None), ("12.", 12.0)],
 )
 def test_to_price(spark, text, expected):
     assert one(spark, to_price("v"), text) == expected
