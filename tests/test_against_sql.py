@@ -36,6 +36,7 @@ JOBS = {
     "failed_vendor_responses": vendor_jobs.failed_vendor_responses,
     "latest_bar_per_response": vendor_jobs.latest_bar_per_response,
     "vendor_bar_history": vendor_jobs.vendor_bar_history,
+    "arrival_rankings_landed": rankings.arrival_rankings_landed,
 }
 
 
@@ -52,3 +53,15 @@ def test_job_matches_sql(spark, data_dir, folder, name):
     if folder == "sf0.01":
         assert len(got) > 0 or name == "inconsistent_bars"
     assert_same(got, want)
+
+
+def test_approx_polls_within_bounds(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    tables = f"{data_dir}/sf0.01"
+    exact = rankings.rsi_window_gate(spark, tables).select("window_start", "n_polls")
+    approx = rankings.approx_polls_per_window(spark, tables)
+    joined = exact.join(approx, "window_start", "full_outer")
+    assert joined.where(F.col("n_polls").isNull() | F.col("approx_polls").isNull()).count() == 0
+    err = joined.select((F.abs(F.col("approx_polls") - F.col("n_polls")) / F.col("n_polls")).alias("e"))
+    assert err.agg(F.max("e")).first()[0] <= 0.15
