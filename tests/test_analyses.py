@@ -164,3 +164,20 @@ def test_volume_windows_add_up_to_the_total(spark, data_dir):
     bars = read_table(spark, f"{data_dir}/sf0.01", "quote_bars")
     per_window = ind.highest_volume(bars).agg(F.sum("total_volume")).first()[0]
     assert per_window == bars.agg(F.sum("volume")).first()[0]
+
+
+def test_lag_equals_the_self_join_on_row_numbers(spark, data_dir):
+    """Pairing each row with the one numbered just before it, written as a left self
+    join on (window, symbol, rn - 1), gives the same previous close as ``lag``."""
+    from quotewin.sources.tables import read_table
+
+    bars = read_table(spark, f"{data_dir}/odd", "quote_bars").select("quote_id", "poll_id", "symbol", "ts", "close")
+    ch = ind.window_changes(bars).select("window_start", "symbol", "rn", "close", "prev_close")
+    prev = ch.select(
+        "window_start", "symbol", (F.col("rn") + 1).alias("rn"), F.col("close").alias("joined_prev")
+    )
+    joined = ch.join(prev, ["window_start", "symbol", "rn"], "left")
+    differs = joined.where(~F.col("prev_close").eqNullSafe(F.col("joined_prev")))
+    assert joined.count() == ch.count() > 0
+    assert differs.where(F.col("symbol").isNotNull()).count() == 0
+    assert ch.where(F.col("symbol").isNull() & F.col("prev_close").isNotNull()).count() == 0
