@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quotewin.functions import checked_sum, gain_loss, rsi_score, rsi_signal
 from quotewin.operators.ranking import rank_symbols
-from quotewin.operators.windows import LENGTH, keep_passing, poll_gate, with_windows
+from quotewin.operators.windows import LENGTH, bounds, bucket, duration_us, keep_passing, poll_gate, with_windows
 
 WINDOW_COLS = ["window_start", "window_end", "symbol"]
 
@@ -151,13 +151,40 @@ def gain_loss_means(
     row's predecessor belongs to the same window exactly when the predecessor's time
     is not before the window start. A row whose predecessor lies outside counts as
     the window's first row, with gain and loss 0. This turns the per-window self-join
-    into a plain aggregate with a map-side partial step.
+    into a plain aggregate.
+
+    When the length is a whole number of slides, a row's windows depend only on the
+    slide step of its time, and whether its predecessor is inside only on the step of
+    the predecessor's time; rows are summed per (symbol, step, predecessor step) before
+    being copied into windows, so repeated bars of a hot symbol collapse first.
     """
-    win = with_windows(changes.select("symbol", time_col, "prev_ts", "gain", "loss"), length, slide, time_col)
-    inside = F.col("prev_ts") >= F.col("window_start")
-    return win.groupBy(*WINDOW_COLS).agg(
-        F.avg(F.when(inside, F.col("gain")).otherwise(F.lit(0.0))).alias("avg_gain"),
-        F.avg(F.when(inside, F.col("loss")).otherwise(F.lit(0.0))).alias("avg_loss"),
+    length_us = duration_us(length)
+    step_us = duration_us(slide) if slide else length_us
+    if length_us % step_us:
+        win = with_windows(changes.select("symbol", time_col, "prev_ts", "gain", "loss"), length, slide, time_col)
+        inside = F.col("prev_ts") >= F.col("window_start")
+        return win.groupBy(*WINDOW_COLS).agg(
+            F.avg(F.when(inside, F.col("gain")).otherwise(F.lit(0.0))).alias("avg_gain"),
+            F.avg(F.when(inside, F.col("loss")).otherwise(F.lit(0.0))).alias("avg_loss"),
+        )
+    n = length_us // step_us
+    steps = changes.where(F.col(time_col).isNotNull()).groupBy(
+        "symbol", bucket(time_col, step_us).alias("_m"), bucket("prev_ts", step_us).alias("_pm")
+    ).agg(F.sum("gain").alias("_g"), F.sum("loss").alias("_l"), F.count(F.lit(1)).alias("_n"))
+    copied = steps.select(
+        "symbol", "_pm", "_g", "_l", "_n", F.explode(F.sequence(F.col("_m") - (n - 1), F.col("_m"))).alias("_k")
+    )
+    inside = F.col("_pm") >= F.col("_k")
+    sums = copied.groupBy("_k", "symbol").agg(
+        F.sum(F.when(inside, F.col("_g")).otherwise(F.lit(0.0))).alias("_sg"),
+        F.sum(F.when(inside, F.col("_l")).otherwise(F.lit(0.0))).alias("_sl"),
+        F.sum("_n").alias("_sn"),
+    )
+    return sums.select(
+        *bounds("_k", step_us, length_us),
+        "symbol",
+        (F.col("_sg") / F.col("_sn")).alias("avg_gain"),
+        (F.col("_sl") / F.col("_sn")).alias("avg_loss"),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LENGTH = "10 minutes"
@@ -34,6 +34,28 @@ def with_windows(
     )
 
 
+_UNIT_US = {"microsecond": 1, "millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
+
+
+def duration_us(text: str) -> int:
+    """Microseconds of a duration written as ``<n> <unit>``, such as ``10 minutes``."""
+    number, unit = text.split()
+    return int(number) * _UNIT_US[unit.lower().rstrip("s")]
+
+
+def bucket(col: str | Column, step_us: int) -> Column:
+    """Index of the epoch-aligned step holding an instant: floor(micros / step)."""
+    c = F.col(col) if isinstance(col, str) else col
+    us = F.unix_micros(c)
+    return ((us - F.pmod(us, F.lit(step_us))) / F.lit(step_us)).cast("long")
+
+
+def bounds(k: str, step_us: int, length_us: int) -> list[Column]:
+    """``window_start`` and ``window_end`` of the window starting at step ``k``."""
+    start = F.timestamp_micros(F.col(k) * F.lit(step_us))
+    return [start.alias("window_start"), F.timestamp_micros(F.col(k) * F.lit(step_us) + F.lit(length_us)).alias("window_end")]
+
+
 def poll_gate(
     rows: DataFrame,
     length: str = LENGTH,
@@ -45,10 +67,51 @@ def poll_gate(
     """Counts, per window, the distinct polls and the rows, all symbols together, and
     says whether the window holds at least ``min_polls`` polls.
 
-    Rows are first reduced to distinct (time, poll) pairs with their row counts, a
-    partial aggregate that runs before any shuffle, so a hot poll or a hot minute
-    costs no more than a cold one; only then are they copied into windows.
+    A distinct count over sliding windows would copy every (poll, step) pair into each
+    of its windows. Instead each pair answers for the window starts after its poll's
+    previous step and no earlier than ``length`` before it; these ranges are disjoint
+    within a poll and cover exactly the windows the poll is in, so the per-window count
+    becomes a sum over (step, range) groups, of which there are at most a few per step.
+    The only shuffle of the data is of the distinct pairs, grouped by poll.
     """
+    length_us = duration_us(length)
+    step_us = duration_us(slide) if slide else length_us
+    if length_us % step_us:
+        return _poll_gate_by_copies(rows, length, slide, time_col, poll_cols, min_polls)
+    n = length_us // step_us
+    timed = rows.where(F.col(time_col).isNotNull())
+    m = bucket(time_col, step_us).alias("_m")
+    # A NULL poll id is no poll, as in a distinct count; a key of several columns is a
+    # struct, which is never NULL.
+    keyed = timed.where(F.col(poll_cols[0]).isNotNull()) if len(poll_cols) == 1 else timed
+    pairs = keyed.select(*poll_cols, m).distinct()
+    by_poll = Window.partitionBy(*poll_cols).orderBy("_m")
+    lo = F.greatest(F.lag("_m").over(by_poll) + 1, F.col("_m") - (n - 1))
+    spans = pairs.select("_m", lo.alias("_lo")).groupBy("_m", "_lo").agg(F.count(F.lit(1)).alias("_c"))
+    polls = (
+        spans.select(F.explode(F.sequence("_lo", "_m")).alias("_k"), "_c")
+        .groupBy("_k")
+        .agg(F.sum("_c").alias("n_polls"))
+    )
+    per_step = timed.groupBy(m).agg(F.count(F.lit(1)).alias("_r"))
+    counts = (
+        per_step.select(F.explode(F.sequence(F.col("_m") - (n - 1), F.col("_m"))).alias("_k"), "_r")
+        .groupBy("_k")
+        .agg(F.sum("_r").alias("n_rows"))
+    )
+    out = counts.join(polls, "_k", "left").select(
+        *bounds("_k", step_us, length_us),
+        F.coalesce(F.col("n_polls"), F.lit(0)).cast("long").alias("n_polls"),
+        F.col("n_rows").cast("long").alias("n_rows"),
+    )
+    return out.withColumn("passes", F.col("n_polls") >= F.lit(min_polls))
+
+
+def _poll_gate_by_copies(
+    rows: DataFrame, length: str, slide: str | None, time_col: str, poll_cols: Sequence[str], min_polls: int
+) -> DataFrame:
+    """The gate for windows whose length is not a whole number of slides: each distinct
+    (time, poll) pair is copied into its windows and counted there."""
     polls = [F.col(c) for c in poll_cols]
     per_poll = rows.groupBy(time_col, *poll_cols).agg(F.count(F.lit(1)).alias("_n"))
     windowed = with_windows(per_poll, length, slide, time_col)

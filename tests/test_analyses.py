@@ -181,3 +181,19 @@ def test_lag_equals_the_self_join_on_row_numbers(spark, data_dir):
     assert joined.count() == ch.count() > 0
     assert differs.where(F.col("symbol").isNotNull()).count() == 0
     assert ch.where(F.col("symbol").isNull() & F.col("prev_close").isNotNull()).count() == 0
+
+
+gate_row = st.tuples(st.integers(0, 40), st.one_of(st.none(), st.integers(1, 8)), st.integers(0, 59))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(gate_row, min_size=1, max_size=60), st.sampled_from([(10, 1), (10, 5), (10, None), (6, 2)]))
+def test_gate_by_ranges_equals_counting_copies(spark, raw, spec):
+    from quotewin.operators.windows import _poll_gate_by_copies
+
+    length, slide = f"{spec[0]} minutes", (f"{spec[1]} minutes" if spec[1] else None)
+    rows = [(S.START + timedelta(minutes=m, seconds=sec), p) for m, p, sec in raw]
+    df = spark.createDataFrame(rows, "ts timestamp, poll_id bigint")
+    fast = sorted(tuple(r) for r in poll_gate(df, length, slide, min_polls=3).collect())
+    slow = sorted(tuple(r) for r in _poll_gate_by_copies(df, length, slide, "ts", ("poll_id",), 3).collect())
+    assert fast == slow
