@@ -203,13 +203,13 @@ def run_all(
     analyses: tuple[str, ...] = ANALYSES,
     show: bool = True,
     max_files: int | None = None,
+    every: str = "60 seconds",
 ) -> None:
-    """Feeds the landing folder to the analyses, each as its own query, for ``run_for``
-    seconds, or until the present input is processed when ``replay`` is set."""
+    """Feeds the landing folder to the analyses, each as its own query triggered
+    ``every`` interval, for ``run_for`` seconds, or until the present input is
+    processed when ``replay`` is set."""
     items = line_items(stream_landing(spark, landing, max_files))
-    started = [
-        start_analysis(items, a, out, time_col, delay, None if replay else "60 seconds", show) for a in analyses
-    ]
+    started = [start_analysis(items, a, out, time_col, delay, None if replay else every, show) for a in analyses]
     try:
         if replay:
             for q in started:

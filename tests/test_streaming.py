@@ -149,3 +149,28 @@ def test_dedupe_stream_passes_each_minute_once(spark, tmp_path, scratch):
     si.write_deduped(si.stream_bars(spark, folder, max_files=1), f"{scratch}/d", f"{scratch}/ck").awaitTermination()
     got = spark.read.parquet(f"{scratch}/d")
     assert got.count() == 40 and got.select("symbol", "ts").distinct().count() == 40
+
+
+def test_live_run_stops_after_its_run_length(spark, tmp_path, scratch):
+    import time
+
+    landing = tmp_path / "landing" / "edge-1"
+    golden_files(landing)
+    end_marker(landing)
+    t0 = time.monotonic()
+    sa.run_all(spark, str(tmp_path / "landing"), scratch, run_for=20, every="2 seconds", show=False, analyses=("hvt",))
+    assert time.monotonic() - t0 < 60
+    assert spark.streams.active == []
+    got = emitted(spark, scratch, ("hvt",))
+    assert [(r[2], r[3]) for r in sorted(got, key=lambda r: r[4])] == [
+        ("FLAT", 3000.0), ("ZIG", 3000.0), ("DOWN", 2000.0), ("UP", 1000.0)
+    ]
+
+
+def test_console_shows_title_window_and_top_rows(spark, capsys):
+    from quotewin.operators import indicators as ind
+    from quotewin.sinks.console import show_ranked
+
+    show_ranked(ind.highest_volume(S.golden(spark)), "Buy this Stock having Highest Volume Traded", 1, ["symbol", "total_volume"])
+    out = capsys.readouterr().out.splitlines()
+    assert out == ["Buy this Stock having Highest Volume Traded : 2024-01-02 09:40:00", "  FLAT  3000"]
