@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotewin.operators.bars import late_rows
+from quotewin.operators.windows import duration_us
 from quotewin.plans.rankings import four_analyses, union_rankings
 from quotewin.scratch import fresh_folder, shared_root
 from quotewin.sinks.tables import utc_day
@@ -85,3 +86,36 @@ def poll_files_arrival_rankings(spark: SparkSession, tables_dir: str) -> DataFra
     """Backfill of the arrival-time stream: the four analyses over the stored poll
     lines, each bar in the windows holding its line's arrival."""
     return arrival_rankings(poll_lines(spark, tables_dir))
+
+
+def collector_of(path_col: str = "file_path"):
+    """The collector a landed file belongs to: the folder after ``landing/``."""
+    return F.regexp_extract(F.col(path_col), r"(?:^|/)landing/([^/]+)/", 1)
+
+
+def poll_gaps(lines: DataFrame, min_gap: str = "2 minutes") -> DataFrame:
+    """Gaps between a collector's consecutive poll files longer than ``min_gap``:
+    ``collector, previous_file, file_path, previous_ts, modified_ts, gap_seconds``.
+
+    Files are reduced to one row each before ordering, and each collector's files are
+    ordered on their own; a collector lands about one file a minute while it runs, so
+    its partition grows with its running time, not with the size of its files."""
+    files = lines.groupBy("file_path").agg(F.min("modified_ts").alias("modified_ts"))
+    keyed = files.select(collector_of().alias("collector"), "file_path", "modified_ts")
+    order = Window.partitionBy("collector").orderBy("modified_ts", "file_path")
+    paired = keyed.select(
+        "collector",
+        F.lag("file_path").over(order).alias("previous_file"),
+        "file_path",
+        F.lag("modified_ts").over(order).alias("previous_ts"),
+        "modified_ts",
+    )
+    gap = (F.unix_micros("modified_ts") - F.unix_micros("previous_ts")) / F.lit(1e6)
+    limit = F.lit(duration_us(min_gap) / 1e6)
+    return paired.where(F.col("previous_ts").isNotNull()).withColumn("gap_seconds", gap).where(F.col("gap_seconds") > limit)
+
+
+def collector_poll_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monitoring: every gap of more than two minutes between a collector's consecutive
+    poll files, to find stalled collectors and the breaks between their sessions."""
+    return poll_gaps(poll_lines(spark, tables_dir))

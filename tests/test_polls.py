@@ -98,3 +98,22 @@ def test_stored_lines_parse_into_whole_files(spark, data_dir):
     bad = polls.bad_poll_lines(lines).count()
     assert parsed + bad == lines.select("file_path", "line_no").distinct().count()
     assert polls.poll_bars(lines).where(F.col("ts").isNull()).count() >= 0
+
+
+def test_collector_poll_gaps_match_a_direct_computation(spark, data_dir):
+    import pytest
+
+    from quotewin.plans import ingest
+
+    lines = ingest.poll_lines(spark, f"{data_dir}/odd")
+    got = ingest.poll_gaps(lines).toPandas()
+    pdf = lines.select("file_path", "modified_ts").toPandas()
+    files = pdf.groupby("file_path", as_index=False)["modified_ts"].min()
+    files["collector"] = files["file_path"].str.extract(r"landing/([^/]+)/")[0]
+    files = files.sort_values(["collector", "modified_ts", "file_path"])
+    files["previous_ts"] = files.groupby("collector")["modified_ts"].shift()
+    files["gap"] = (files["modified_ts"] - files["previous_ts"]).dt.total_seconds()
+    want = files[files["gap"] > 120]
+    assert len(got) == len(want) > 0
+    assert sorted(got["file_path"]) == sorted(want["file_path"])
+    assert got["gap_seconds"].sum() == pytest.approx(want["gap"].sum())
