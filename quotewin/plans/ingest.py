@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotewin.operators.bars import late_rows
+from quotewin.operators.bars import late_rows, lookup_side
 from quotewin.operators.windows import duration_us
 from quotewin.plans.rankings import four_analyses, union_rankings
 from quotewin.scratch import fresh_folder, shared_root
@@ -119,3 +119,39 @@ def collector_poll_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monitoring: every gap of more than two minutes between a collector's consecutive
     poll files, to find stalled collectors and the breaks between their sessions."""
     return poll_gaps(poll_lines(spark, tables_dir))
+
+
+def normalized_symbol(col: str = "symbol"):
+    """A ticker as an operator meant it: upper case, without surrounding spaces."""
+    return F.upper(F.trim(F.col(col)))
+
+
+def off_watchlist_quotes(lines: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Quotes of poll files whose symbol was on no active watchlist entry of the file's
+    collector when the file landed (entry active in [added_ts, removed_ts), removed_ts
+    NULL meaning still active); symbols compare upper-cased and trimmed.
+
+    An anti join on (collector, symbol) with the time range as its condition; the
+    watchlist side is broadcast only after its size is checked."""
+    bars = polls.poll_bars(lines).select(
+        collector_of().alias("collector"), "file_path", "line_no", "position", "symbol", "ts", "arrival_ts"
+    )
+    entries = watchlists.select(
+        F.col("collector").alias("w_collector"),
+        normalized_symbol().alias("w_symbol"),
+        "added_ts",
+        "removed_ts",
+    )
+    active = (
+        (F.col("collector") == F.col("w_collector"))
+        & (normalized_symbol() == F.col("w_symbol"))
+        & (F.col("added_ts") <= F.col("arrival_ts"))
+        & (F.col("removed_ts").isNull() | (F.col("arrival_ts") < F.col("removed_ts")))
+    )
+    return bars.join(lookup_side(entries), active, "left_anti")
+
+
+def poll_quotes_off_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation: poll-file quotes for symbols their collector was not watching at the
+    time, such as typos, removed entries or stray fetches."""
+    return off_watchlist_quotes(poll_lines(spark, tables_dir), read_table(spark, tables_dir, "watchlists"))

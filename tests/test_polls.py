@@ -117,3 +117,27 @@ def test_collector_poll_gaps_match_a_direct_computation(spark, data_dir):
     assert len(got) == len(want) > 0
     assert sorted(got["file_path"]) == sorted(want["file_path"])
     assert got["gap_seconds"].sum() == pytest.approx(want["gap"].sum())
+
+
+def test_off_watchlist_quotes_match_a_direct_computation(spark, data_dir):
+    from quotewin.plans import ingest
+    from quotewin.sources.tables import read_table
+
+    folder = f"{data_dir}/sf0.01"
+    got = ingest.poll_quotes_off_watchlist(spark, folder).toPandas()
+    bars = polls.poll_bars(ingest.poll_lines(spark, folder)).toPandas()
+    watch = read_table(spark, folder, "watchlists").toPandas()
+    bars["collector"] = bars["file_path"].str.extract(r"landing/([^/]+)/")[0]
+    watch["norm"] = watch["symbol"].str.strip().str.upper()
+
+    def watched(row) -> bool:
+        if row["symbol"] is None:
+            return False
+        w = watch[(watch["collector"] == row["collector"]) & (watch["norm"] == row["symbol"].strip().upper())]
+        ok = (w["added_ts"] <= row["arrival_ts"]) & (w["removed_ts"].isna() | (row["arrival_ts"] < w["removed_ts"]))
+        return bool(ok.any())
+
+    want = bars[~bars.apply(watched, axis=1)]
+    key = lambda df: sorted(zip(df["file_path"], df["line_no"], df["position"]))
+    assert key(got) == key(want)
+    assert 0 < len(got) < len(bars)
