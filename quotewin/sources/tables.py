@@ -15,7 +15,10 @@ def spread(df: DataFrame) -> DataFrame:
     """Spreads a batch input over every core before CPU-heavy parsing when the scan
     yields fewer splits than the cluster has task slots, as a small file does. A
     large input already has more splits than slots and is left alone, unshuffled."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API leave the plan to the adaptive planner.
+        return df
+    return df.repartition(slots) if splits < slots else df
