@@ -158,8 +158,8 @@ def test_live_run_stops_after_its_run_length(spark, tmp_path, scratch):
     golden_files(landing)
     end_marker(landing)
     t0 = time.monotonic()
-    sa.run_all(spark, str(tmp_path / "landing"), scratch, run_for=20, every="2 seconds", show=False, analyses=("hvt",))
-    assert time.monotonic() - t0 < 60
+    sa.run_all(spark, str(tmp_path / "landing"), scratch, run_for=45, every="1 second", show=False, analyses=("hvt",))
+    assert time.monotonic() - t0 < 90
     assert spark.streams.active == []
     got = emitted(spark, scratch, ("hvt",))
     assert [(r[2], r[3]) for r in sorted(got, key=lambda r: r[4])] == [
