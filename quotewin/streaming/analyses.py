@@ -177,10 +177,13 @@ def start_analysis(
     every: str | None = "60 seconds",
     show: bool = True,
     min_lines: int = 10,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Starts one analysis over a stream of line items; progress is kept under
     ``<out>/checkpoint_dir/<analysis>`` and resumes from there. ``every=None`` runs
-    until the input present now is processed (replay)."""
+    until the input present now is processed (replay). ``state_partitions`` sets the
+    number of state partitions when the query first starts; Spark keeps it in the
+    checkpoint for every restart."""
     state = windowed_state(items, analysis, time_col, delay)
     writer = (
         state.writeStream.outputMode("append")
@@ -189,7 +192,21 @@ def start_analysis(
         .foreachBatch(batch_writer(analysis, out, show, min_lines))
     )
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-    return writer.start()
+    return start_with_partitions(items.sparkSession, writer, state_partitions)
+
+
+def start_with_partitions(spark: SparkSession, writer, partitions: int | None) -> StreamingQuery:
+    """Starts a stream with ``partitions`` shuffle partitions for its state, leaving the
+    session's own setting as it was."""
+    if not partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def run_all(
@@ -204,12 +221,16 @@ def run_all(
     show: bool = True,
     max_files: int | None = None,
     every: str = "60 seconds",
+    state_partitions: int | None = None,
 ) -> None:
     """Feeds the landing folder to the analyses, each as its own query triggered
     ``every`` interval, for ``run_for`` seconds, or until the present input is
     processed when ``replay`` is set."""
     items = line_items(stream_landing(spark, landing, max_files))
-    started = [start_analysis(items, a, out, time_col, delay, None if replay else every, show) for a in analyses]
+    started = [
+        start_analysis(items, a, out, time_col, delay, None if replay else every, show, state_partitions=state_partitions)
+        for a in analyses
+    ]
     try:
         if replay:
             for q in started:
