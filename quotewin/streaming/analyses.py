@@ -236,6 +236,8 @@ def run_all(
             for q in started:
                 q.awaitTermination()
         else:
+            # Past terminations in the session would end the wait at once.
+            spark.streams.resetTerminated()
             spark.streams.awaitAnyTermination(run_for)
     finally:
         for q in started:
