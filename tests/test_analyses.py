@@ -197,3 +197,12 @@ def test_gate_by_ranges_equals_counting_copies(spark, raw, spec):
     fast = sorted(tuple(r) for r in poll_gate(df, length, slide, min_polls=3).collect())
     slow = sorted(tuple(r) for r in _poll_gate_by_copies(df, length, slide, "ts", ("poll_id",), 3).collect())
     assert fast == slow
+
+
+def test_rsi_ignores_a_constant_price_shift(spark):
+    shifted = [r[:5] + tuple(x + 1000.0 for x in r[5:9]) + r[9:] for r in S.golden_rows()]
+    a = {(r["window_start"], r["symbol"]): (r["rsi"], r["rank"]) for r in ind.relative_strength(S.golden(spark)).collect()}
+    b = {(r["window_start"], r["symbol"]): (r["rsi"], r["rank"]) for r in ind.relative_strength(S.bars(spark, shifted)).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k][0] == pytest.approx(b[k][0], abs=1e-9) and a[k][1] == b[k][1]
