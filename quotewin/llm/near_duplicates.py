@@ -107,6 +107,32 @@ def _ordered(x: Column, y: Column) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
+def sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of an outside document and one of another component that can be alike. With
+    shingles ordered by rarity, such sets must share one of their rarest few, which a
+    passage that thousands of documents have in common is not among."""
+    each = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = each.join(common, "shingle", "left").groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("ranked")
+    )
+    size = F.size("ranked")
+    first = F.slice("ranked", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
+    # Four words of bits for the rare shingles: sets that differ in many of them show it.
+    bits = [F.expr(f"aggregate(first, 0L, (a, r) -> if((r.shingle >> 6 & 3) = {i}, a | shiftleft(1L, cast(r.shingle & 63 as int)), a)) as bits_{i}") for i in range(4)]
+    ranked = ranked.select("doc_id", size.alias("size"), first.alias("first")).select("doc_id", "size", F.size("first").alias("few"), *bits, "first")
+    rare = ranked.withColumn("r", F.explode("first")).where("r.n > 1").withColumn("shingle", F.col("r.shingle")).drop("first", "r")
+    rare = rare.join(sets.select("doc_id", "component", "outside"), "doc_id")
+    x, y = rare.where("outside").alias("x"), rare.alias("y")
+    need = f"ceil({percent} * (x.size + y.size) / {100 + percent})"
+    differ = " + ".join(f"bit_count(x.bits_{i} ^ y.bits_{i})" for i in range(4))
+    alike = F.expr(
+        f"x.shingle = y.shingle and x.component <> y.component and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
+        f" and {differ} <= x.few + y.few - 2 * greatest(0, least(x.few - x.size, y.few - y.size) + {need})"
+    )
+    return x.join(y, alike).select(*_ordered(F.col("x.doc_id"), F.col("y.doc_id")))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document: components of the
     links between documents at least ``percent`` alike, named by their smallest id, which
@@ -134,19 +160,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = stored(confirmed(pairs, sets, percent), "links")
 
     # Buckets whose members are still apart: those outside the bucket's main component
-    # meet every member of another one that they have not met yet.
+    # meet one other member drawn from it, and then everyone they share a rare shingle with.
+    for turn in ("drawn", "rest"):
+        found = components(links).withColumnRenamed("node", "doc_id")
+        placed = shared.where("n > 2").join(found, "doc_id", "left").select(
+            "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
+        )
+        parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+        main = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("m"), F.count("*").alias("parts")).where("parts > 1")
+        apart = stored(placed.join(main.select("bucket", F.col("m.component").alias("main")), "bucket"), f"apart-{turn}")
+        if turn == "drawn":
+            drawn = F.min(F.struct(F.xxhash64("doc_id", "bucket"), "doc_id")).alias("d")
+            others = apart.where("component = main").groupBy("bucket").agg(drawn).select("bucket", F.col("d.doc_id").alias("other"))
+            met = apart.where("component <> main").join(others, "bucket").select(*_ordered(F.col("doc_id"), F.col("other")))
+        else:
+            people = apart.groupBy("doc_id", "component").agg(F.max(F.expr("component <> main")).alias("outside"))
+            met = sharing_rare(sets.join(people, "doc_id"), percent)
+        fresh = stored(met.distinct().join(pairs, ["a", "b"], "left_anti"), f"pairs-{turn}")
+        pairs, links = pairs.unionByName(fresh), links.unionByName(stored(confirmed(fresh, sets, percent), f"links-{turn}"))
     found = components(links)
-    placed = shared.where("n > 2").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    main = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("m"), F.count("*").alias("parts")).where("parts > 1")
-    apart = stored(placed.join(main.select("bucket", F.col("m.component").alias("main")), "bucket"), "apart")
-    outside = apart.where("component <> main").select("bucket", F.col("doc_id").alias("x"), F.col("component").alias("own"))
-    rest = apart.join(outside, "bucket").where("component <> own").select(*_ordered(F.col("doc_id"), F.col("x"))).distinct()
-    more = stored(confirmed(rest.join(pairs, ["a", "b"], "left_anti"), sets, percent), "more")
-    if not more.isEmpty():
-        found = components(links.unionByName(more))
 
     named = classes.join(found, F.col("first_id") == F.col("node"), "left").select(
         *key, F.coalesce("component", "first_id").alias("component_id")
