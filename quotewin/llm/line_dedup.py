@@ -51,19 +51,19 @@ def prefixes(lines: DataFrame, steps: Column) -> DataFrame:
     ordered = F.sort_array(F.transform("words", lambda h: F.shiftleft(F.get(steps, F.pmod(h, F.lit(GROUPS)).cast("int")).cast("long"), 48).bitwiseOR(h.bitwiseAND((1 << 48) - 1))))
     bits = F.aggregate("prefix", F.lit(0).cast("long"), lambda a, h: a.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))))
     return (
-        lines.select(*PLACE, F.xxhash64("line").alias("copy"), F.length("line").alias("length"), word_hashes("line").alias("words"))
-        .withColumn("n", F.size("words")).where("n > 0")
+        lines.where(F.col("line").rlike("[^ \\t\\r\\f\\x0B]")).select(*PLACE, F.xxhash64("line").alias("copy"), F.length("line").alias("length"), word_hashes("line").alias("words"))
+        .withColumn("n", F.size("words"))
         .withColumn("prefix", F.slice(ordered, F.lit(1), F.expr("n - (4 * n + 4) div 5 + 1").cast("int")))
         .select(*PLACE, "copy", "length", "n", "prefix", bits.alias("bits"))
     )
 
 
-def possible(a: str, b: str) -> Column:
-    """Whether two lines that share a prefix word can be 0.8 alike, by length, by the
+def possible(a: str, b: str) -> str:
+    """A condition: whether two lines that share a prefix word can be 0.8 alike, by length, by the
     words left after the shared one, and by how many prefix words they may differ in."""
     need = f"((4 * ({a}.n + {b}.n) + 8) div 9)"
     spare = f"greatest({a}.size - 2 * least({a}.size - {a}.n + {need}, {b}.size - {b}.n + {need}) + {b}.size, 0)"
-    return F.expr(
+    return (
         f"5 * least({a}.n, {b}.n) >= 4 * greatest({a}.n, {b}.n)"
         f" and 1 + least({a}.n - {a}.pos, {b}.n - {b}.pos) + least({a}.pos, {b}.pos) - 1 >= {need}"
         f" and bit_count({a}.bits ^ {b}.bits) <= {spare}"
@@ -72,8 +72,10 @@ def possible(a: str, b: str) -> Column:
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The later lines of the pairs whose whole sets are at least 0.8 alike."""
-    used = pairs.select("doc_id").union(pairs.select("first_doc")).distinct()
-    sets = lines_of(docs.join(used, "doc_id", "left_semi")).select(*PLACE, word_hashes("line").alias("words"))
+    used = pairs.select(*PLACE).union(pairs.select("first_doc", "first_line"))
+    wanted = docs.join(used.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")), "doc_id")
+    lines = wanted.select("doc_id", "wanted", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
+    sets = lines.where(F.array_contains("wanted", F.col("line_no"))).select(*PLACE, word_hashes("line").alias("words"))
     firsts = sets.select(F.col("doc_id").alias("first_doc"), F.col("line_no").alias("first_line"), F.col("words").alias("others"))
     shared = F.size(F.array_intersect("words", "others"))
     joined = pairs.join(sets, PLACE).join(firsts, ["first_doc", "first_line"])
@@ -93,23 +95,26 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = lines.groupBy("copy", "length").agg(F.min(F.struct(*PLACE)).alias("at")).select("at.*")
     distinct = lines.join(firsts, PLACE, "left_semi")
     copies = lines.select(*PLACE).join(firsts, PLACE, "left_anti")
-    posted = stored(
-        distinct.select(*PLACE, "n", F.size("prefix").alias("size"), "bits", F.posexplode("prefix").alias("pos", "word")).withColumn("pos", F.col("pos") + 1),
-        "words",
-    )
-    # Within a word's lines, each is held against the first and the previous one. That
-    # settles large groups of near copies without comparing all their pairs.
-    row = F.struct(*PLACE, "n", "size", "bits", "pos")
+    posted = distinct.select(*PLACE, "n", F.size("prefix").alias("size"), "bits", F.posexplode("prefix").alias("pos", "word"))
+    # Within a word's lines, each is held against the first and the three before it. That
+    # is everyone in a short list, and it settles large groups of near copies without
+    # comparing all their pairs.
     by_word = Window.partitionBy("word").orderBy(*PLACE)
-    near = posted.select("word", row.alias("x"), F.first(row).over(by_word).alias("first"), F.lag(row).over(by_word).alias("last"))
-    tried = near.select("x", F.explode(F.array("first", "last")).alias("y")).where("y is not null and x.doc_id is not null")
-    earlier = F.expr("y.doc_id < x.doc_id or y.doc_id = x.doc_id and y.line_no < x.line_no")
+    row = F.struct(*PLACE, "n", "size", "bits", (F.col("pos") + 1).alias("pos"))
+    before = F.array(F.first(row).over(by_word), *[F.lag(row, i).over(by_word) for i in (1, 2, 3)])
+    listed = posted.select("word", row.alias("x"), before.alias("before"), F.count("*").over(Window.partitionBy("word")).alias("lines"))
+    earlier = "(y.doc_id < x.doc_id or y.doc_id = x.doc_id and y.line_no < x.line_no)"
+    near = listed.select("word", "x", "lines", F.expr(f"filter(before, y -> y is not null and {earlier} and {possible('x', 'y')})").alias("near"))
+    near = stored(near.where("size(near) > 0 or lines > 5"), "near")
     named = [F.col("x.doc_id").alias("doc_id"), F.col("x.line_no").alias("line_no"), F.col("y.doc_id").alias("first_doc"), F.col("y.line_no").alias("first_line")]
-    settled = stored(confirmed(stored(tried.where(earlier & possible("x", "y")).select(*named).distinct(), "near"), docs), "settled")
-    # The others meet every earlier line that shares a prefix word.
-    open_lines = posted.join(settled, PLACE, "left_anti").alias("x")
-    pairs = open_lines.join(posted.alias("y"), (F.col("x.word") == F.col("y.word")) & earlier & possible("x", "y")).select(*named)
-    rest = confirmed(stored(pairs.distinct(), "rest"), docs)
+    tried = near.select("x", F.explode("near").alias("y")).select(*named).distinct()
+    settled = stored(confirmed(stored(tried, "tried"), docs), "settled")
+    # In longer lists the others meet every earlier line.
+    long_lists = near.where("lines > 5").select("word", "x.*")
+    pairs = long_lists.join(settled, PLACE, "left_anti").alias("x").join(
+        long_lists.alias("y"), F.expr(f"x.word = y.word and {earlier} and {possible('x', 'y')}")
+    )
+    rest = confirmed(stored(pairs.select(*named).distinct(), "rest"), docs)
     return copies.unionByName(settled).unionByName(rest).distinct()
 
 
