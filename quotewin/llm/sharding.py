@@ -33,8 +33,8 @@ def measure(docs: DataFrame, slots: int) -> DataFrame:
 
 
 def rebalance(slot_bytes: list[int], shard_of: list[int], shards: int) -> list[int]:
-    """Edits a slot-to-shard map until no move of one slot from the fullest to the
-    emptiest shard brings the two closer. Slots of shards that no longer exist go to the
+    """Edits a slot-to-shard map until no move of one slot to the emptiest shard, from the
+    fullest one that has a fitting slot, brings the two closer. Slots of shards that no longer exist go to the
     emptiest ones first."""
     shard_of = list(shard_of)
     load = [0] * shards
@@ -52,11 +52,15 @@ def rebalance(slot_bytes: list[int], shard_of: list[int], shards: int) -> list[i
     for slot in sorted(homeless, key=lambda s: -slot_bytes[s]):
         put(slot, load.index(min(load)))
     while True:
-        full, empty = load.index(max(load)), load.index(min(load))
-        gap = load[full] - load[empty]
-        at = bisect_right(held[full], (gap // 2, len(slot_bytes)))
-        choices = [x for x in held[full][max(0, at - 1) : at + 1] if 0 < x[0] < gap]
-        if not choices:
+        by_load = sorted(range(shards), key=load.__getitem__)
+        empty = by_load[0]
+        for full in reversed(by_load):
+            gap = load[full] - load[empty]
+            at = bisect_right(held[full], (gap // 2, len(slot_bytes)))
+            choices = [x for x in held[full][max(0, at - 1) : at + 1] if 0 < x[0] < gap]
+            if choices:
+                break
+        else:
             return shard_of
         size, slot = min(choices, key=lambda x: abs(gap - 2 * x[0]))
         held[full].remove((size, slot))
