@@ -29,7 +29,7 @@ DIMENSIONS, SPARE = 320, 16
 PARTS = 2
 #: Items that share one space and are searched at once; more items take further passes.
 ITEMS = 256
-CLOSE = 0.45
+CLOSE = 0.25
 SAME, SIMILAR = 0.8, 0.5
 
 
@@ -81,6 +81,8 @@ class LatentSpace:
     weight, which adds up to a passage's squared length outside the space as well."""
 
     terms: np.ndarray
+    #: Terms whose direction counts; all of them at first.
+    used: np.ndarray | None = None
 
     def place(self, hashes: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Vectors of all passages, scaled to unit length before their projection, the
@@ -88,8 +90,27 @@ class LatentSpace:
         starts, first = _blocks(before)
         if not len(starts):
             return np.zeros((0, self.terms.shape[1] - 1), np.float32), starts, first
-        vectors = _passages(np.add.reduceat(self.terms[_terms(hashes)], starts, axis=0), first)
-        return vectors[:, :-1] / np.sqrt(vectors[:, -1:]), starts, first
+        term = _terms(hashes)
+        length2 = _passages(np.add.reduceat(self.terms[:, -1][term], starts), first)
+        at = np.arange(len(term)) if self.used is None else np.flatnonzero(self.used[term])
+        block = np.searchsorted(starts, at, "right") - 1
+        new = np.flatnonzero(np.diff(block, prepend=-1))
+        vectors = np.zeros((len(starts), self.terms.shape[1] - 1), np.float32)
+        if len(at):
+            vectors[block[new]] = np.add.reduceat(self.terms[term[at], :-1], new, axis=0)
+        return _passages(vectors, first) / np.sqrt(length2)[:, None], starts, first
+
+    def lightened(self, hashes: np.ndarray, before: np.ndarray) -> LatentSpace:
+        """The space without the directions of terms that the items lack and of common
+        ones, as far as every item keeps nine tenths of its likeness to itself. Most words
+        of a corpus then cost a look-up only."""
+        whole = self.place(hashes, before)[0]
+        theirs = (self.terms[:, :-1] != 0).any(axis=1) & np.isin(np.arange(TERMS), _terms(hashes))
+        for least in (1.5, 1.0, 0.5, 0.0):
+            light = LatentSpace(self.terms, theirs & (self.terms[:, -1] >= least**2))
+            if ((light.place(hashes, before)[0] * whole).sum(1) >= 0.9 * (whole**2).sum(1)).all():
+                break
+        return light
 
 
 def fit_space(items: DataFrame, frequencies: np.ndarray, n_docs: int) -> LatentSpace:
@@ -180,6 +201,7 @@ def _search(space: LatentSpace, items: pa.Table):
     known = [hashes[a:b] for a, b in zip(before[:-1], before[1:])]
     placed, _, first = space.place(hashes, before)
     owner = np.repeat(np.arange(len(ids)), np.diff(first))
+    space = space.lightened(hashes, before)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 1 << 18):
