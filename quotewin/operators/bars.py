@@ -20,9 +20,6 @@ from quotewin.schemas import QUOTE_BAR_COLUMNS
 # then the greatest landing id.
 REVISION_ORDER = ("arrival_ts", "poll_id", "quote_id")
 
-# Above this many rows a lookup side is joined by shuffle instead of broadcast.
-BROADCAST_ROWS = 2_000_000
-
 
 def latest_revision(
     bars: DataFrame,
@@ -112,17 +109,11 @@ def inconsistent_bars(bars: DataFrame) -> DataFrame:
     return found.where(F.size("problems") > 0).dropDuplicates(["quote_id"])
 
 
-def lookup_side(small: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Marks a lookup side for broadcast only after checking that it is small enough;
-    above the bound the join is left to a shuffle, with adaptive skew handling."""
-    return F.broadcast(small) if small.count() <= max_rows else small
-
-
 def watchlist_bars(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Bars whose symbol equals, exactly, some watchlist symbol, each kept as often as
     it was landed. A semi join never multiplies rows, and a NULL symbol never matches."""
     symbols = watchlists.where(F.col("symbol").isNotNull()).select("symbol").distinct()
-    return bars.join(lookup_side(symbols), "symbol", "left_semi").select(*bars.columns)
+    return bars.join(symbols, "symbol", "left_semi").select(*bars.columns)
 
 
 def unlisted_symbols(bars: DataFrame, listings: DataFrame) -> DataFrame:
@@ -135,4 +126,4 @@ def unlisted_symbols(bars: DataFrame, listings: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )
     listed = listings.select("symbol").distinct()
-    return per_symbol.join(lookup_side(listed), "symbol", "left_anti")
+    return per_symbol.join(listed, "symbol", "left_anti")

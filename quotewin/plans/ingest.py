@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotewin.operators.bars import late_rows, lookup_side
+from quotewin.operators.bars import late_rows
 from quotewin.operators.windows import duration_us
 from quotewin.plans.rankings import four_analyses, union_rankings
 from quotewin.scratch import fresh_folder, shared_root
@@ -148,7 +148,7 @@ def off_watchlist_quotes(lines: DataFrame, watchlists: DataFrame) -> DataFrame:
         & (F.col("added_ts") <= F.col("arrival_ts"))
         & (F.col("removed_ts").isNull() | (F.col("arrival_ts") < F.col("removed_ts")))
     )
-    return bars.join(lookup_side(entries), active, "left_anti")
+    return bars.join(entries, active, "left_anti")
 
 
 def poll_quotes_off_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from quotewin.functions import utc_text
 from quotewin.operators.bars import REVISION_ORDER, latest_revision
@@ -26,10 +26,10 @@ def utc_day(col: str):
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Writes ``df`` partitioned by ``partition_cols``, replacing only the partitions it
-    holds rows for. Rows are clustered by partition first, so each partition is
-    written by few tasks and holds few files."""
+    holds rows for. Rows are clustered by partition first, so each partition holds few
+    files; a large partition is split over several tasks."""
     (
-        df.repartition(*partition_cols)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -40,7 +40,10 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # No folder, or one that no row was ever written to.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -58,7 +61,7 @@ def merge_latest(
     not newer, or the same rows again, leaves the table unchanged.
 
     Only the partitions (UTC days of ``partition_of``) that the new rows touch are read
-    and rewritten; the semi join on those days lets Spark prune the other partitions.
+    and rewritten: the list of those days, short by nature, prunes the other partitions.
     """
     cols = list(rows.columns)
     new = rows.withColumn(partition_col, utc_day(partition_of))
@@ -68,8 +71,11 @@ def merge_latest(
         overwrite_partitions(merged, path, [partition_col])
         return
     shared_root(spark)
-    days = new.select(partition_col).distinct()
-    touched = stored.join(days, partition_col, "left_semi").select(*cols, partition_col)
+    days = [r[0] for r in new.select(partition_col).distinct().collect()]
+    in_days = F.col(partition_col).isin([d for d in days if d is not None])
+    if None in days:
+        in_days = in_days | F.col(partition_col).isNull()
+    touched = stored.where(in_days).select(*cols, partition_col)
     both = touched.unionByName(new)
     merged = latest_revision(both, key=[partition_col, *key], order=order, columns=[*cols, partition_col])
     merged = merged.checkpoint(eager=True)

@@ -8,12 +8,17 @@ else (``[]``, truncated text, a non-object) gives none and is set aside with a r
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewin.functions import to_price, to_volume, trimmed, wall_time
 from quotewin.schemas import POLL_BAR_COLUMNS, PRICE_FIELDS, QUOTE_TEXT
 
+#: Longer than any file can be older than the newest one, so that none is passed over.
+NO_FILE_TOO_OLD = "100000d"
+
 LINE_COLS = ["file_path", "line_no", "modified_ts", "value"]
 QUOTE_TEXT_COLS = ["symbol", "timestamp", *PRICE_FIELDS]
 
@@ -25,8 +30,10 @@ def _file_lines(files: DataFrame, root: str | None) -> DataFrame:
     if root is not None:
         base = root.rstrip("/")
         name = base.rsplit("/", 1)[-1]
-        # Paths are reported relative to the landing folder's parent: <name>/...
-        rel = F.regexp_extract(path, r"^.*?/" + _quote_re(name) + r"/(.*)$", 1)
+        # Paths are reported relative to the landing folder's parent: <name>/... The whole
+        # root is matched, since its last name may occur above or below it as well.
+        whole = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", base).strip("/")
+        rel = F.regexp_extract(path, r"^.*?/" + _quote_re(whole) + r"/(.*)$", 1)
         path = F.concat(F.lit(name + "/"), rel)
     parts = F.split(F.col("value"), "\n")
     body = F.when(F.col("value").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
@@ -66,7 +73,7 @@ def stream_landing(
         .option("wholetext", True)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", NO_FILE_TOO_OLD)
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

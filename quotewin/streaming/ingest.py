@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotewin.schemas import QUOTE_BARS
 from quotewin.sinks.tables import merge_latest
-from quotewin.sources.polls import bad_poll_lines, poll_bars, stream_landing
+from quotewin.sources.polls import NO_FILE_TOO_OLD, bad_poll_lines, poll_bars, stream_landing
 
 
 def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
@@ -54,7 +54,7 @@ def read_epochs(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_bars(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Landed bars as a stream of Parquet files, oldest first."""
-    reader = spark.readStream.schema(QUOTE_BARS).option("maxFileAge", "3650d")
+    reader = spark.readStream.schema(QUOTE_BARS).option("maxFileAge", NO_FILE_TOO_OLD)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
