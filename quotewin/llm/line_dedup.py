@@ -2,9 +2,10 @@
 
 A line is the set of its lower-case words. It goes when an earlier line, in order of
 document and line number, shares at least four fifths of their union. Words are ordered by
-rarity, rarest first. Two such lines must share a word in their short prefixes, and many
-of them; length, position and a bit map of the prefix rule out nearly all other pairs
-before full sets are compared. Everything here is built from Spark's own functions.
+rarity, rarest first. Two such lines must share a word in their short prefixes, and the
+first one that they share must leave enough words behind it; a small sketch of each whole
+set rules out nearly all other pairs before full sets are compared. Everything here is
+built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from quotewin.scratch import fresh_folder
 from quotewin.sources.tables import read_table
 
 #: Word frequencies are kept for this many hash groups; they only set the order of words.
-GROUPS = 1 << 14
+GROUPS = 1 << 16
 PLACE = ["doc_id", "line_no"]
+SKETCH = ["n", "bits_0", "bits_1"]
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -38,36 +40,35 @@ def rarity(docs: DataFrame) -> Column:
     """A step for each hash group that rises with the frequency of its words, as an array
     constant of fixed size."""
     every = docs.select(F.explode(F.split(F.lower("text"), "[ \\t\\r\\n\\f\\x0B]+")).alias("word"))
-    counts = every.groupBy(F.pmod(F.xxhash64("word"), F.lit(GROUPS)).alias("g")).count().collect()
+    counts = every.groupBy(F.xxhash64("word").bitwiseAND(GROUPS - 1).alias("g")).count().collect()
     steps = ["0"] * GROUPS
     for group, n in counts:
-        steps[group] = str(int(8 * math.log2(n + 1)))
-    return F.split(F.lit(",".join(steps)), ",").cast("array<int>")
+        steps[group] = str(int(4 * math.log2(n + 1)))
+    return F.split(F.lit(",".join(steps)), ",").cast("array<long>")
 
 
-def prefixes(lines: DataFrame, steps: Column) -> DataFrame:
-    """Each line with its number of words ``n``, the rarest words that any line at least 0.8
-    alike must share one of, and a bit map of them."""
-    ordered = F.sort_array(F.transform("words", lambda h: F.shiftleft(F.get(steps, F.pmod(h, F.lit(GROUPS)).cast("int")).cast("long"), 48).bitwiseOR(h.bitwiseAND((1 << 48) - 1))))
-    bits = F.aggregate("prefix", F.lit(0).cast("long"), lambda a, h: a.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))))
+def measured(lines: DataFrame, steps: Column) -> DataFrame:
+    """Each line that has words, with their number ``n``, the rarest ones that any line at
+    least 0.8 alike must share one of, its smallest and largest hash, and a sketch: for each
+    of 128 bits whether an odd number of words falls on it. Two sketches differ in no more
+    bits than the sets do in words."""
+    by_rarity = F.transform("words", lambda h: F.shiftleft(F.get(steps, h.bitwiseAND(GROUPS - 1).cast("int")), 32).bitwiseOR(h.bitwiseAND((1 << 32) - 1)))
+    bits = [F.expr(f"aggregate(words, 0L, (a, h) -> if((h & 64) = {64 * i}, a ^ shiftleft(1L, cast(h & 63 as int)), a))").alias(f"bits_{i}") for i in (0, 1)]
     return (
-        lines.where(F.col("line").rlike("[^ \\t\\r\\f\\x0B]")).select(*PLACE, F.xxhash64("line").alias("copy"), F.length("line").alias("length"), word_hashes("line").alias("words"))
-        .withColumn("n", F.size("words"))
-        .withColumn("prefix", F.slice(ordered, F.lit(1), F.expr("n - (4 * n + 4) div 5 + 1").cast("int")))
-        .select(*PLACE, "copy", "length", "n", "prefix", bits.alias("bits"))
+        lines.select(*PLACE, F.xxhash64("line").alias("copy"), F.length("line").alias("length"), word_hashes("line").alias("words"))
+        .withColumn("n", F.size("words")).where("n > 0")
+        .select(
+            *PLACE, "copy", "length", "n", F.array_min("words").alias("low"), F.array_max("words").alias("high"), *bits,
+            F.slice(F.sort_array(by_rarity), F.lit(1), F.expr("n - (4 * n + 4) div 5 + 1").cast("int")).alias("prefix"),
+        )
     )
 
 
 def possible(a: str, b: str) -> str:
-    """A condition: whether two lines that share a prefix word can be 0.8 alike, by length, by the
-    words left after the shared one, and by how many prefix words they may differ in."""
-    need = f"((4 * ({a}.n + {b}.n) + 8) div 9)"
-    spare = f"greatest({a}.size - 2 * least({a}.size - {a}.n + {need}, {b}.size - {b}.n + {need}) + {b}.size, 0)"
-    return (
-        f"5 * least({a}.n, {b}.n) >= 4 * greatest({a}.n, {b}.n)"
-        f" and 1 + least({a}.n - {a}.pos, {b}.n - {b}.pos) + least({a}.pos, {b}.pos) - 1 >= {need}"
-        f" and bit_count({a}.bits ^ {b}.bits) <= {spare}"
-    )
+    """A condition: whether two lines can be 0.8 alike by their lengths and sketches."""
+    shared = f"((4 * ({a}.n + {b}.n) + 8) div 9)"
+    differ = f"bit_count({a}.bits_0 ^ {b}.bits_0) + bit_count({a}.bits_1 ^ {b}.bits_1)"
+    return f"least({a}.n, {b}.n) >= {shared} and {differ} <= {a}.n + {b}.n - 2 * {shared}"
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -75,11 +76,41 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     used = pairs.select(*PLACE).union(pairs.select("first_doc", "first_line"))
     wanted = docs.join(used.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")), "doc_id")
     lines = wanted.select("doc_id", "wanted", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
-    sets = lines.where(F.array_contains("wanted", F.col("line_no"))).select(*PLACE, word_hashes("line").alias("words"))
-    firsts = sets.select(F.col("doc_id").alias("first_doc"), F.col("line_no").alias("first_line"), F.col("words").alias("others"))
+    lines = lines.where(F.array_contains("wanted", F.col("line_no"))).select(*PLACE, "line")
+    firsts = lines.select(F.col("doc_id").alias("first_doc"), F.col("line_no").alias("first_line"), F.col("line").alias("other"))
+    sets = pairs.join(lines, PLACE).join(firsts, ["first_doc", "first_line"]).select(*PLACE, word_hashes("line").alias("words"), word_hashes("other").alias("others"))
     shared = F.size(F.array_intersect("words", "others"))
-    joined = pairs.join(sets, PLACE).join(firsts, ["first_doc", "first_line"])
-    return joined.where(9 * shared >= 4 * (F.size("words") + F.size("others"))).select(*PLACE).distinct()
+    return sets.where(9 * shared >= 4 * (F.size("words") + F.size("others"))).select(*PLACE).distinct()
+
+
+def near_neighbours(lines: DataFrame) -> DataFrame:
+    """Pairs of lines with the same smallest or largest word hash, as most pairs of near
+    copies have. Each line meets the first of its list and the three before it, so a large
+    group of near copies is settled without comparing all its pairs."""
+    key = F.explode(F.array("low", F.bitwise_not("high"))).alias("key")
+    by_key = Window.partitionBy("key").orderBy(*PLACE)
+    row = F.struct(*PLACE, *SKETCH)
+    before = F.array(F.first(row).over(by_key), *[F.lag(row, i).over(by_key) for i in (1, 2, 3)])
+    met = lines.select(*PLACE, *SKETCH, key).select(row.alias("x"), before.alias("before")).select("x", F.explode("before").alias("y"))
+    return met.where(f"(y.doc_id <> x.doc_id or y.line_no <> x.line_no) and {possible('x', 'y')}").select(*_places()).distinct()
+
+
+def sharing_rare(lines: DataFrame) -> DataFrame:
+    """Pairs of a line that is not ``settled`` and an earlier one that can be 0.8 alike,
+    found where they share a word of both prefixes."""
+    posted = lines.select(*PLACE, *SKETCH, "settled", F.posexplode("prefix").alias("pos", "word"))
+    # The first condition says that x is not settled. It names both sides, so that it is not
+    # pushed below the shuffle and both sides can read the same one.
+    return posted.alias("x").join(posted.alias("y"), F.expr(
+        "x.word = y.word and 2 * x.settled + y.settled < 2"
+        " and (y.doc_id < x.doc_id or y.doc_id = x.doc_id and y.line_no < x.line_no)"
+        " and least(x.n - x.pos, y.n - y.pos) >= (4 * (x.n + y.n) + 8) div 9 and " + possible("x", "y")
+    )).select(*_places()).distinct()
+
+
+def _places() -> list[Column]:
+    names = {"x.doc_id": "doc_id", "x.line_no": "line_no", "y.doc_id": "first_doc", "y.line_no": "first_line"}
+    return [F.col(column).alias(name) for column, name in names.items()]
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -90,31 +121,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    lines = stored(prefixes(lines_of(docs), rarity(docs)), "lines")
+    lines = stored(measured(lines_of(docs), rarity(docs)), "lines")
     # Equal lines first: one common line may make up much of the table.
     firsts = lines.groupBy("copy", "length").agg(F.min(F.struct(*PLACE)).alias("at")).select("at.*")
+    firsts = stored(firsts, "firsts")
     distinct = lines.join(firsts, PLACE, "left_semi")
     copies = lines.select(*PLACE).join(firsts, PLACE, "left_anti")
-    posted = distinct.select(*PLACE, "n", F.size("prefix").alias("size"), "bits", F.posexplode("prefix").alias("pos", "word"))
-    # Within a word's lines, each is held against the first and the three before it. That
-    # is everyone in a short list, and it settles large groups of near copies without
-    # comparing all their pairs.
-    by_word = Window.partitionBy("word").orderBy(*PLACE)
-    row = F.struct(*PLACE, "n", "size", "bits", (F.col("pos") + 1).alias("pos"))
-    before = F.array(F.first(row).over(by_word), *[F.lag(row, i).over(by_word) for i in (1, 2, 3)])
-    listed = posted.select("word", row.alias("x"), before.alias("before"), F.count("*").over(Window.partitionBy("word")).alias("lines"))
-    earlier = "(y.doc_id < x.doc_id or y.doc_id = x.doc_id and y.line_no < x.line_no)"
-    near = listed.select("word", "x", "lines", F.expr(f"filter(before, y -> y is not null and {earlier} and {possible('x', 'y')})").alias("near"))
-    near = stored(near.where("size(near) > 0 or lines > 5"), "near")
-    named = [F.col("x.doc_id").alias("doc_id"), F.col("x.line_no").alias("line_no"), F.col("y.doc_id").alias("first_doc"), F.col("y.line_no").alias("first_line")]
-    tried = near.select("x", F.explode("near").alias("y")).select(*named).distinct()
-    settled = stored(confirmed(stored(tried, "tried"), docs), "settled")
-    # In longer lists the others meet every earlier line.
-    long_lists = near.where("lines > 5").select("word", "x.*")
-    pairs = long_lists.join(settled, PLACE, "left_anti").alias("x").join(
-        long_lists.alias("y"), F.expr(f"x.word = y.word and {earlier} and {possible('x', 'y')}")
-    )
-    rest = confirmed(stored(pairs.select(*named).distinct(), "rest"), docs)
+    settled = stored(confirmed(stored(near_neighbours(distinct), "neighbours"), docs), "settled")
+    marked = distinct.join(settled.withColumn("settled", F.lit(1)), PLACE, "left").withColumn("settled", F.coalesce("settled", F.lit(0)))
+    rest = confirmed(stored(sharing_rare(marked), "pairs"), docs)
     return copies.unionByName(settled).unionByName(rest).distinct()
 
 
