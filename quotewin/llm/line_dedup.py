@@ -55,8 +55,9 @@ def measured(lines: DataFrame, steps: Column) -> DataFrame:
     by_rarity = F.transform("words", lambda h: F.shiftleft(F.get(steps, h.bitwiseAND(GROUPS - 1).cast("int")), 32).bitwiseOR(h.bitwiseAND((1 << 32) - 1)))
     bits = [F.expr(f"aggregate(words, 0L, (a, h) -> if((h & 64) = {64 * i}, a ^ shiftleft(1L, cast(h & 63 as int)), a))").alias(f"bits_{i}") for i in (0, 1)]
     return (
-        lines.select(*PLACE, F.xxhash64("line").alias("copy"), F.length("line").alias("length"), word_hashes("line").alias("words"))
-        .withColumn("n", F.size("words")).where("n > 0")
+        lines.where(F.col("line").rlike("[^ \\t\\r\\f\\x0B]"))
+        .select(*PLACE, F.xxhash64("line").alias("copy"), F.length("line").alias("length"), word_hashes("line").alias("words"))
+        .withColumn("n", F.size("words"))
         .select(
             *PLACE, "copy", "length", "n", F.array_min("words").alias("low"), F.array_max("words").alias("high"), *bits,
             F.slice(F.sort_array(by_rarity), F.lit(1), F.expr("n - (4 * n + 4) div 5 + 1").cast("int")).alias("prefix"),
@@ -71,11 +72,19 @@ def possible(a: str, b: str) -> str:
     return f"least({a}.n, {b}.n) >= {shared} and {differ} <= {a}.n + {b}.n - 2 * {shared}"
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Writes a table and reads it back. A later join then knows its size, and leaves the
+    texts where they are when Spark finds it small enough to send around."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, path: str) -> DataFrame:
     """The later lines of the pairs whose whole sets are at least 0.8 alike."""
+    pairs = stored(pairs, f"{path}-pairs")
     used = pairs.select(*PLACE).union(pairs.select("first_doc", "first_line"))
-    wanted = docs.join(used.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")), "doc_id")
-    lines = wanted.select("doc_id", "wanted", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
+    used = stored(used.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")), f"{path}-wanted")
+    lines = docs.join(used, "doc_id").select("doc_id", "wanted", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
     lines = lines.where(F.array_contains("wanted", F.col("line_no"))).select(*PLACE, "line")
     firsts = lines.select(F.col("doc_id").alias("first_doc"), F.col("line_no").alias("first_line"), F.col("line").alias("other"))
     sets = pairs.join(lines, PLACE).join(firsts, ["first_doc", "first_line"]).select(*PLACE, word_hashes("line").alias("words"), word_hashes("other").alias("others"))
@@ -115,21 +124,16 @@ def _places() -> list[Column]:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, line_no`` of every line that an earlier one repeats."""
-    spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "lines")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
-
-    lines = stored(measured(lines_of(docs), rarity(docs)), "lines")
+    folder = fresh_folder(docs.sparkSession, "lines")
+    lines = stored(measured(lines_of(docs), rarity(docs)), f"{folder}/lines")
     # Equal lines first: one common line may make up much of the table.
     firsts = lines.groupBy("copy", "length").agg(F.min(F.struct(*PLACE)).alias("at")).select("at.*")
-    firsts = stored(firsts, "firsts")
+    firsts = stored(firsts, f"{folder}/firsts")
     distinct = lines.join(firsts, PLACE, "left_semi")
     copies = lines.select(*PLACE).join(firsts, PLACE, "left_anti")
-    settled = stored(confirmed(stored(near_neighbours(distinct), "neighbours"), docs), "settled")
+    settled = stored(confirmed(near_neighbours(distinct), docs, f"{folder}/near"), f"{folder}/settled")
     marked = distinct.join(settled.withColumn("settled", F.lit(1)), PLACE, "left").withColumn("settled", F.coalesce("settled", F.lit(0)))
-    rest = confirmed(stored(sharing_rare(marked), "pairs"), docs)
+    rest = confirmed(sharing_rare(marked), docs, f"{folder}/rare")
     return copies.unionByName(settled).unionByName(rest).distinct()
 
 
@@ -137,6 +141,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, text, n_lines, n_removed``: every document without its repeated lines.
     Blank lines stay, null texts stay null."""
     gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
+    gone = stored(gone, fresh_folder(docs.sparkSession, "repeated-lines"))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line, i: ~F.array_contains("gone", i))
     n_removed = F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone"))
