@@ -81,23 +81,23 @@ class View:
     weights: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES, np.float32))
     bias: float = 0.0
 
-    def logits(self, keys: np.ndarray, rows: int) -> np.ndarray:
-        return self.bias + np.bincount(keys // FEATURES, self.weights[keys % FEATURES], rows)
+    def logits(self, row: np.ndarray, feature: np.ndarray, rows: int) -> np.ndarray:
+        """The evidence for each of ``rows`` documents, which hold the features in pairs."""
+        weighty = (self.weights != 0)[feature]
+        return self.bias + np.bincount(row[weighty], self.weights[feature[weighty]], rows)
 
-    def fit(self, keys: np.ndarray, labels: np.ndarray, evidence: float = 4.0, steps: int = 150) -> View:
+    def fit(self, row: np.ndarray, feature: np.ndarray, labels: np.ndarray, evidence: float = 4.0, steps: int = 150) -> View:
         """Learns from rows whose label is 0 or 1 and passes over those with -1. Features
         that tell the classes apart by less than ``evidence`` standard errors stay out, so
         that the many rare words of a long text do not drown a telling one."""
         used = labels >= 0
-        keys = keys[used[keys // FEATURES]]
-        row, feature = keys // FEATURES, keys % FEATURES
         good, bad = max(1, (labels == 1).sum()), max(1, (labels == 0).sum())
-        n_good = np.bincount(feature[labels[row] == 1], minlength=FEATURES)
-        n_bad = np.bincount(feature[labels[row] == 0], minlength=FEATURES)
+        n_good = np.bincount(feature[(labels == 1)[row]], minlength=FEATURES)
+        n_bad = np.bincount(feature[(labels == 0)[row]], minlength=FEATURES)
         share = (n_good + n_bad + 1) / (good + bad + 2)
         z = np.abs(n_good / good - n_bad / bad) / np.sqrt(share * (1 - share) * (1 / good + 1 / bad))
-        telling = z >= evidence
-        row, feature = row[telling[feature]], feature[telling[feature]]
+        telling = (z >= evidence)[feature] & used[row]
+        row, feature = row[telling].astype(np.int64), feature[telling].astype(np.int64)
         target, rate = labels.clip(0), np.zeros(FEATURES)
         weights, bias, bias_rate = np.zeros(FEATURES), 0.0, 0.0
         for _ in range(steps):
@@ -163,17 +163,18 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     views = []
     for name in ("text", "page"):
         lists = rows[name].combine_chunks()
-        views.append(np.repeat(np.arange(len(label)), np.diff(np.asarray(lists.offsets))) * FEATURES + np.asarray(lists.flatten(), np.int64))
+        rows = rows.drop_columns(name)
+        views.append((np.repeat(np.arange(len(label), dtype=np.int32), np.diff(np.asarray(lists.offsets))), np.asarray(lists.flatten())))
     held_back = (label >= 0) & (np.arange(len(label)) % 5 == 0)
     taught = [np.where(held_back, -1, label) for _ in views]
     pool = label < 0
     for turn in range(ROUNDS):
-        models = [View().fit(keys, known_labels) for keys, known_labels in zip(views, taught)]
+        models = [View().fit(*pairs, known_labels) for pairs, known_labels in zip(views, taught)]
         if turn < ROUNDS - 1:
             for own, other in ((0, 1), (1, 0)):
-                p = 1 / (1 + np.exp(-models[own].logits(views[own], len(label)).clip(-30, 30)))
+                p = 1 / (1 + np.exp(-models[own].logits(*views[own], len(label)).clip(-30, 30)))
                 taught[other] = np.where(pool & (p >= SURE), 1, np.where(pool & (p <= 1 - SURE), 0, taught[other]))
-    logits = [m.logits(keys, len(label))[held_back] for m, keys in zip(models, views)]
+    logits = [m.logits(*pairs, len(label))[held_back] for m, pairs in zip(models, views)]
     return QualityModel(*models, calibrate(*logits, label[held_back]))
 
 
@@ -186,7 +187,7 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
             data, bounds = utf8(part.column("text"))
             text, distinct = text_view(data, bounds)
             page = page_view(part, data, bounds, distinct)
-            p = model.score(model.text.logits(text, part.num_rows), model.page.logits(page, part.num_rows))
+            p = model.score(*(view.logits(*np.divmod(keys, FEATURES), part.num_rows) for view, keys in ((model.text, text), (model.page, page))))
             p = np.where(distinct > 0, p, 0.0)
             yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "score": p, "kept": p >= REJECT_BELOW})
 
