@@ -11,7 +11,7 @@ closing words, which hold its answer, must be there as well.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -78,11 +78,17 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
 @dataclass
 class LatentSpace:
     """Each term's direction scaled by its weight, and in the last column the square of the
-    weight, which adds up to a passage's squared length outside the space as well."""
+    weight. ``length2`` keeps the squares of all terms, which add up to a passage's squared
+    length outside the space as well."""
 
     terms: np.ndarray
-    #: Terms whose direction counts; all of them at first.
-    used: np.ndarray | None = None
+    #: The row of ``terms`` that holds each term's direction, or -1 where it does not count.
+    row_of: np.ndarray = field(default_factory=lambda: np.arange(TERMS))
+    length2: np.ndarray | None = None
+
+    def __post_init__(self) -> None:
+        if self.length2 is None:
+            self.length2 = self.terms[:, -1].copy()
 
     def place(self, hashes: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Vectors of all passages, scaled to unit length before their projection, the
@@ -91,13 +97,13 @@ class LatentSpace:
         if not len(starts):
             return np.zeros((0, self.terms.shape[1] - 1), np.float32), starts, first
         term = _terms(hashes)
-        length2 = _passages(np.add.reduceat(self.terms[:, -1][term], starts), first)
-        at = np.arange(len(term)) if self.used is None else np.flatnonzero(self.used[term])
+        length2 = _passages(np.add.reduceat(self.length2[term], starts), first)
+        at = np.flatnonzero(self.row_of[term] >= 0)
         block = np.searchsorted(starts, at, "right") - 1
         new = np.flatnonzero(np.diff(block, prepend=-1))
         vectors = np.zeros((len(starts), self.terms.shape[1] - 1), np.float32)
         if len(at):
-            vectors[block[new]] = np.add.reduceat(self.terms[term[at], :-1], new, axis=0)
+            vectors[block[new]] = np.add.reduceat(self.terms[self.row_of[term[at]], :-1], new, axis=0)
         return _passages(vectors, first) / np.sqrt(length2)[:, None], starts, first
 
     def lightened(self, hashes: np.ndarray, before: np.ndarray) -> LatentSpace:
@@ -107,7 +113,8 @@ class LatentSpace:
         whole = self.place(hashes, before)[0]
         theirs = (self.terms[:, :-1] != 0).any(axis=1) & np.isin(np.arange(TERMS), _terms(hashes))
         for least in (1.5, 1.0, 0.5, 0.0):
-            light = LatentSpace(self.terms, theirs & (self.terms[:, -1] >= least**2))
+            used = theirs & (self.length2 >= least**2)
+            light = LatentSpace(self.terms[used], np.where(used, np.cumsum(used) - 1, -1), self.length2)
             if ((light.place(hashes, before)[0] * whole).sum(1) >= 0.9 * (whole**2).sum(1)).all():
                 break
         return light
