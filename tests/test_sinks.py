@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
 from quotewin.operators import indicators as ind
-from quotewin.plans.outputs import write_backfill
-from quotewin.plans.rankings import four_analyses, union_rankings
+from quotewin.plans.outputs import read_backfill, rebuild_days, windowed_sql_view, write_backfill
+from quotewin.plans.rankings import four_analyses, sma_ranking, union_rankings
 from quotewin.scratch import fresh_folder
 from quotewin.sinks import tables, text_rankings
 from tests import sessions as S
@@ -62,3 +62,29 @@ def test_merge_is_order_free_and_idempotent(spark):
     assert ta == tb and len(ta) == 40
     closes = {r[0]: r[8] for r in ta}
     assert closes[1] == rows[0][8] + 100
+
+
+def test_rebuilding_days_replaces_them_and_no_others(spark, scratch):
+    first = S.golden_rows()
+    second, third = [[(*r[:4], r[4] + timedelta(days=d), *r[5:]) for r in first] for d in (1, 2)]
+    write_backfill(union_rankings(four_analyses(S.bars(spark, first + second + third))), scratch)
+    before = read_backfill(spark, scratch).collect()
+    # The second day is corrected, the third has lost its bars, the first is not chosen.
+    doubled = [(*r[:8], r[8] * 2, *r[9:]) for r in second]
+    now = S.bars(spark, doubled)
+    for _ in range(2):
+        rebuild_days(now, scratch, date(2024, 1, 3), date(2024, 1, 4))
+        after = read_backfill(spark, scratch).collect()
+        kept = [r for r in before if r["day"] == date(2024, 1, 2)]
+        rebuilt = {(r["analysis"], r["window_start"], r["symbol"], r["value"], r["rank"]) for r in union_rankings(four_analyses(now)).collect()}
+        assert sorted(r for r in after if r["day"] == date(2024, 1, 2)) == sorted(kept)
+        assert {(r["analysis"], r["window_start"], r["symbol"], r["value"], r["rank"]) for r in after if r["day"] == date(2024, 1, 3)} == rebuilt
+        assert {r["day"] for r in after} == {date(2024, 1, 2), date(2024, 1, 3)}
+
+
+def test_moving_average_as_sql_equals_the_ranking(spark, data_dir):
+    columns = ["window_start", "window_end", "symbol", "avg_closing_price", "rank"]
+    by_sql = windowed_sql_view(spark, f"{data_dir}/sf0.001").withColumn("avg_closing_price", F.round("avg_closing_price", 6))
+    ranked = sma_ranking(spark, f"{data_dir}/sf0.001").withColumn("avg_closing_price", F.round("avg_closing_price", 6))
+    assert by_sql.count() == ranked.count() > 0
+    assert by_sql.select(*columns).exceptAll(ranked.select(*columns)).isEmpty()
