@@ -4,11 +4,12 @@ from quotewin.functions.scalars import (
     EXCHANGE_TZ,
     checked_sum,
     gain_loss,
-    is_json_array,
-    is_json_object,
+    json_object,
+    json_text,
     rsi_score,
     rsi_signal,
     row_text,
+    strict_json,
     to_price,
     to_volume,
     trimmed,
@@ -20,11 +21,12 @@ __all__ = [
     "EXCHANGE_TZ",
     "checked_sum",
     "gain_loss",
-    "is_json_array",
-    "is_json_object",
+    "json_object",
+    "json_text",
     "rsi_score",
     "rsi_signal",
     "row_text",
+    "strict_json",
     "to_price",
     "to_volume",
     "trimmed",

@@ -17,6 +17,13 @@ _DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 # The only accepted time text: yyyy-MM-dd HH:mm:ss.
 _WALL_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
+# A field whose value is a number, and any number outside quotes with the text before it.
+_NUMBER_FIELD = r'"\s*:\s*-?[0-9]'
+_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[\s,\]}])"
+)
+
 # Epoch as a zone-less timestamp, used to render instants as UTC text.
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -31,8 +38,7 @@ def trimmed(c: Column | str) -> Column:
 
 
 def to_price(c: Column | str) -> Column:
-    """Text to double. Decimal text (spaces allowed) parses, as does a JSON number,
-    which Spark's JSON reader hands over in decimal form; anything else, such as
+    """Text to double. Decimal text (spaces allowed) parses; anything else, such as
     ``n/a``, ``NaN``, ``1e3`` or empty text, gives NULL."""
     t = trimmed(c)
     return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
@@ -67,16 +73,26 @@ def utc_text(c: Column | str, fmt: str) -> Column:
     return F.date_format(ntz, fmt)
 
 
-def is_json_object(c: Column | str) -> Column:
-    """True when the text, trimmed, parses as a JSON object."""
+def strict_json(c: Column | str) -> Column:
+    """The text as a variant whose numbers are strings holding their literal, so that
+    ``1.50`` and ``4e3`` keep their form. NULL unless the whole text is one JSON value:
+    single quotes, text after the value and an object that repeats a key are refused."""
     t = trimmed(c)
-    return t.startswith("{") & F.from_json(t, "map<string,string>").isNotNull()
+    kept = F.when(t.rlike(_NUMBER_FIELD), F.regexp_replace(t, _NUMBER, '$1"$2"')).otherwise(t)
+    # The parser stops after the first value; the closing mark shows that it read all text.
+    whole = F.try_parse_json(F.concat(F.lit("["), kept, F.lit(',"end"]')))
+    alone = (F.try_variant_get(whole, "$[1]", "string") == "end") & F.try_variant_get(whole, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(whole, "$[0]", "variant"))
 
 
-def is_json_array(c: Column | str) -> Column:
-    """True when the text, trimmed, parses as a JSON array."""
-    t = trimmed(c)
-    return t.startswith("[") & F.from_json(t, "array<string>").isNotNull()
+def json_object(c: Column | str) -> Column:
+    """The fields of a variant that is an object, else NULL."""
+    return F.try_variant_get(_col(c), "$", "map<string,variant>")
+
+
+def json_text(c: Column | str, *path: str) -> Column:
+    """The text of a variant's field, found by its name at each level."""
+    return F.try_variant_get(_col(c), "$" + "".join(f"['{name}']" for name in path), "string")
 
 
 def gain_loss(close: Column | str, prev_close: Column | str) -> tuple[Column, Column]:

@@ -4,23 +4,9 @@ from pyspark.sql import types as T
 
 PRICE_FIELDS = ["open", "high", "low", "close", "volume"]
 
-# One quote inside a poll line, every leaf kept as text so that the raw form survives.
-QUOTE_TEXT = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("timestamp", T.StringType()),
-        T.StructField(
-            "priceData",
-            T.StructType([T.StructField(f, T.StringType()) for f in PRICE_FIELDS]),
-        ),
-    ]
-)
-
 # The numbered field names of one bar in a vendor reply's time series.
 VENDOR_FIELDS = ["1. open", "2. high", "3. low", "4. close", "5. volume"]
 
-VENDOR_BAR_TEXT = T.StructType([T.StructField(f, T.StringType()) for f in VENDOR_FIELDS])
-
 # A poll file read as whole text: path, modification time and content.
 POLL_LINES = T.StructType(
     [

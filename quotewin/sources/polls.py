@@ -1,7 +1,7 @@
 """Poll files: one JSON line per poll, an array of quotes, landed in a folder.
 
 The landing folder is read as whole files with their path and modification time,
-split into numbered lines, then parsed with a declared schema. A line that is an
+split into numbered lines, then parsed as strict JSON. A line that is an
 array gives one quote per object element; a bare object gives one quote; anything
 else (``[]``, truncated text, a non-object) gives none and is set aside with a reason.
 """
@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewin.functions import to_price, to_volume, trimmed, wall_time
-from quotewin.schemas import POLL_BAR_COLUMNS, PRICE_FIELDS, QUOTE_TEXT
+from quotewin.functions import json_object, json_text, strict_json, to_price, to_volume, wall_time
+from quotewin.schemas import POLL_BAR_COLUMNS, PRICE_FIELDS
 
 #: Longer than any file can be older than the newest one, so that none is passed over.
 NO_FILE_TOO_OLD = "100000d"
@@ -82,26 +82,24 @@ def stream_landing(
 
 
 def line_objects(lines: DataFrame) -> DataFrame:
-    """Adds ``_arr`` (the line's elements as JSON text when it is an array) and
-    ``_objects`` (its object elements with their 0-based position; a bare object is
-    the single element at position 0). Each parse runs once, in its own projection:
-    Spark keeps a projection whose costly output is used more than once."""
+    """Adds ``_n``, the number of elements when the line is an array, and ``_objects``, its
+    object elements with their 0-based position; a bare object is the single element at
+    position 0. Each text is parsed once, in its own projection: Spark keeps a projection
+    whose costly output is used more than once."""
     keep = list(lines.columns)
-    text = lines.select(*keep, trimmed("value").alias("_t"))
-    t = F.col("_t")
-    parsed = text.select(
-        *keep,
-        "_t",
-        F.when(t.startswith("["), F.from_json(t, "array<string>")).alias("_arr"),
-        F.when(t.startswith("{"), F.from_json(t, "map<string,string>")).alias("_obj"),
-    )
+    parsed = lines.select(*keep, strict_json("value").alias("_json"))
+    split = parsed.select(*keep, "_json", F.try_variant_get("_json", "$", "array<variant>").alias("_arr"))
     indexed = F.when(
-        F.col("_arr").isNotNull(),
-        F.transform("_arr", lambda e, i: F.struct(i.alias("pos"), e.alias("elem"))),
-    ).when(F.col("_obj").isNotNull(), F.array(F.struct(F.lit(0).alias("pos"), t.alias("elem"))))
-    # Elements come back re-serialized, so an object element is text starting with '{'.
-    objects = F.filter(indexed, lambda x: x["elem"].startswith("{"))
-    return parsed.select(*keep, "_arr", objects.alias("_objects"))
+        F.col("_arr").isNotNull(), F.transform("_arr", lambda e, i: F.struct(i.alias("pos"), e.alias("elem")))
+    ).otherwise(F.array(F.struct(F.lit(0).alias("pos"), F.col("_json").alias("elem"))))
+    objects = F.filter(indexed, lambda x: json_object(x["elem"]).isNotNull())
+    return split.select(*keep, F.size("_arr").alias("_n"), objects.alias("_objects"))
+
+
+def quote_texts(element: str) -> dict[str, Column]:
+    """The fields of a quote element as text, by column name."""
+    texts = {name: json_text(element, name) for name in ("symbol", "timestamp")}
+    return texts | {name: json_text(element, "priceData", name) for name in PRICE_FIELDS}
 
 
 def parse_poll_lines(lines: DataFrame) -> DataFrame:
@@ -117,18 +115,11 @@ def parse_poll_lines(lines: DataFrame) -> DataFrame:
         .select(*keep, F.explode_outer("_objects").alias("_x"))
         .where(F.col("_x").isNotNull())
     )
-    quotes = elems.select(
-        *keep,
-        F.col("_x.pos").cast("int").alias("position"),
-        F.from_json(F.col("_x.elem"), QUOTE_TEXT).alias("_q"),
-    )
-    return quotes.select(
+    return elems.select(
         "file_path",
         "line_no",
-        "position",
-        F.col("_q.symbol").alias("symbol"),
-        F.col("_q.timestamp").alias("timestamp"),
-        *[F.col("_q.priceData")[f].alias(f) for f in PRICE_FIELDS],
+        F.col("_x.pos").cast("int").alias("position"),
+        *[text.alias(name) for name, text in quote_texts("_x.elem").items()],
         "modified_ts",
     )
 
@@ -140,7 +131,7 @@ def bad_poll_lines(lines: DataFrame) -> DataFrame:
     staged = line_objects(lines.select(*LINE_COLS))
     # A line without object elements is the one row explode_outer gives it with a NULL
     # element, so one pass over the parsed lines finds them.
-    rows = staged.select(*LINE_COLS, F.size("_arr").alias("_n"), F.explode_outer("_objects").alias("_x"))
+    rows = staged.select(*LINE_COLS, "_n", F.explode_outer("_objects").alias("_x"))
     reason = F.when(F.col("_n") == 0, "empty").otherwise("invalid")
     return rows.where(F.col("_x").isNull()).select("file_path", "line_no", "modified_ts", reason.alias("reason"), "value")
 

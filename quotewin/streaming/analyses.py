@@ -25,10 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 from quotewin.functions import checked_sum, gain_loss, rsi_score, to_price, to_volume, wall_time
 from quotewin.operators import indicators as ind
 from quotewin.operators.ranking import rank_symbols
-from quotewin.schemas import QUOTE_TEXT
 from quotewin.sinks.console import show_ranked
 from quotewin.sinks.text_rankings import LINE_COLUMNS, write_ranked
-from quotewin.sources.polls import line_objects, stream_landing
+from quotewin.sources.polls import line_objects, quote_texts, stream_landing
 
 ANALYSES = ("sma", "mps", "rsi", "hvt")
 SLIDE = {"sma": "5 minutes", "mps": "5 minutes", "rsi": "1 minute", "hvt": None}
@@ -57,22 +56,23 @@ def line_items(lines: DataFrame) -> DataFrame:
     keep = ["file_path", "line_no", "modified_ts"]
     staged = line_objects(lines.select(*keep, "value"))
     rows = staged.select(*keep, F.explode_outer("_objects").alias("_x"))
+    quote = quote_texts("_x.elem")
     parsed = rows.select(
         *keep,
         F.col("_x.pos").cast("int").alias("position"),
         F.col("_x").isNotNull().alias("is_bar"),
-        F.from_json(F.col("_x.elem"), QUOTE_TEXT).alias("_q"),
+        *[quote[name].alias(name) for name in ("symbol", "timestamp", "open", "close", "volume")],
     )
     return parsed.select(
         "file_path",
         "line_no",
         "position",
         "is_bar",
-        F.col("_q.symbol").alias("symbol"),
-        wall_time(F.col("_q.timestamp")).alias("ts"),
-        to_price(F.col("_q.priceData.open")).alias("open"),
-        to_price(F.col("_q.priceData.close")).alias("close"),
-        to_volume(F.col("_q.priceData.volume")).alias("volume"),
+        "symbol",
+        wall_time("timestamp").alias("ts"),
+        to_price("open").alias("open"),
+        to_price("close").alias("close"),
+        to_volume("volume").alias("volume"),
         F.col("modified_ts").alias("arrival_ts"),
     )
 

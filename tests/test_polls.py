@@ -141,3 +141,19 @@ def test_off_watchlist_quotes_match_a_direct_computation(spark, data_dir):
     key = lambda df: sorted(zip(df["file_path"], df["line_no"], df["position"]))
     assert key(got) == key(want)
     assert 0 < len(got) < len(bars)
+
+
+def test_only_strict_json_counts_and_numbers_keep_their_form(spark):
+    # Made-up lines: text after the array, two arrays, single quotes, a text like an object.
+    values = {
+        "after": f"[{Q_UP}] oops", "two": f"[{Q_UP}] [{Q_UP}]", "comma": f"[{Q_UP}], [{Q_UP}]", "quotes": Q_UP.replace('"', "'"),
+        "none": "[] oops", "text": '["{not an object"]',
+        "numbers": '[{"symbol": "a: 1, b", "priceData": {"open": 1.50, "close": 12345678.5, "volume": 4e3}}]',
+    }
+    lines = spark.createDataFrame([(p, T0, 1, v) for p, v in values.items()], POLL_LINES).select(*polls.LINE_COLS)
+    bad = {r["file_path"]: r["reason"] for r in polls.bad_poll_lines(lines).collect()}
+    assert bad == dict.fromkeys(["after", "two", "comma", "quotes", "none", "text"], "invalid")
+    (quote,) = polls.parse_poll_lines(lines).collect()
+    assert (quote["symbol"], quote["open"], quote["close"], quote["volume"]) == ("a: 1, b", "1.50", "12345678.5", "4e3")
+    (bar,) = polls.poll_bars(lines).collect()
+    assert (bar["open"], bar["close"], bar["volume"]) == (1.5, 12345678.5, None)
