@@ -136,7 +136,9 @@ class PivotIndex:
                 cuts = np.unique(np.concatenate([np.arange(0, len(ids), RING), cuts, [len(ids)]]))
                 rings = list(zip(cuts[:-1], cuts[1:]))
                 own = to_pivot[:, pivot[cuts[:-1]]]
-                gap = np.maximum(np.maximum(distance[cuts[:-1]] - own, own - distance[cuts[1:] - 1]), 0)
+                # A batch may run across index files, so a ring's rows need not be in order.
+                inner, outer = np.minimum.reduceat(distance, cuts[:-1]), np.maximum.reduceat(distance, cuts[:-1])
+                gap = np.maximum(np.maximum(inner - own, own - outer), 0)
                 # No vector of a ring scores above this; the margin covers rounding.
                 most = (length2[:, None] + radius2 - gap**2) / 2 + 1e-6 * radius2
                 outward = np.argsort(gap, axis=1)

@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,6 +135,24 @@ def test_nearest_vectors(spark, scratch):
     assert vector_search.PivotIndex(none, scratch + "-none").search(none, 5).count() == 0
 
 
+def test_nearest_vectors_when_index_files_are_read_out_of_order(spark, scratch, monkeypatch):
+    monkeypatch.setattr(vector_search, "PIVOTS", 1)
+    rng = np.random.default_rng(2)
+    near_copies = np.repeat(rng.normal(size=(150, 6)), 20, axis=0) + rng.normal(size=(3000, 6)) / 100
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(near_copies)], "vec_id long, embedding array<double>")
+    vectors = vector_search.whole_vectors(table)
+    index = vector_search.PivotIndex(vectors, scratch)
+    rows = spark.read.parquet(f"{scratch}/index").orderBy("pivot", "distance", "vec_id").toArrow()
+    # The far file comes first, and one batch holds the end of it and the start of the near one.
+    swapped = pa.concat_tables([rows.slice(1300), rows.slice(0, 1300)]).combine_chunks()
+    whole = np.floor(1024 * near_copies)
+    found = pa.Table.from_batches(index._task(np.arange(3000), whole, 5)(iter(swapped.to_batches()))).to_pandas()
+    scores = whole @ whole.T
+    np.fill_diagonal(scores, -np.inf)
+    best = found.sort_values(["query_id", "score"], ascending=[True, False]).groupby("query_id")["score"].apply(list)
+    assert [best.get(q) for q in range(3000)] == np.sort(scores, axis=1)[:, :-6:-1].astype(int).tolist()
+
+
 def shingles(text: str | None, width: int) -> set:
     words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)} or ({tuple(words)} if words else set())
