@@ -2,16 +2,19 @@
 
 Passages are TF-IDF vectors over hashed terms, weighted by the frequencies of the whole
 corpus. A randomised singular value decomposition of the benchmark's passages, summed over
-tasks, gives a small space that keeps what tells the items apart. Every passage of every
-document is compared with every item there, by cosine. For the close ones the longest common
+tasks, gives small spaces that keep what tells the items apart; each holds no more passages
+than it has room for. Every passage of every document is compared with every item there, by
+cosine. For the close ones the longest common
 subsequence of words decides, and for a looser match, as in a paraphrase, the item's
 closing words, which hold its answer, must be there as well.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +30,11 @@ BLOCK = 16
 #: Size of the space, and the further directions that make the random projection exact.
 DIMENSIONS, SPARE = 320, 16
 PARTS = 2
-#: Items that share one space and are searched at once; more items take further passes.
-ITEMS = 256
+#: Passages of items that share one space: fewer than its dimensions, so that none shrinks
+#: in the projection.
+PASSAGES = 256
+#: Spaces searched while the documents are read once; more of them take further passes.
+SPACES = 8
 CLOSE = 0.25
 SAME, SIMILAR = 0.8, 0.5
 
@@ -145,12 +151,13 @@ def fit_space(items: DataFrame, frequencies: np.ndarray, n_docs: int) -> LatentS
             both[heads] = own
             block = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(hashes))))
             np.add.at(outer, _terms(hashes), both[block])
-        yield pa.RecordBatch.from_pydict({"inner": [inner.tobytes()], "outer": [outer.tobytes()]})
+        terms = np.flatnonzero(outer.any(axis=1))
+        yield pa.RecordBatch.from_pydict({"inner": [inner.tobytes()], "terms": [terms.tobytes()], "outer": [outer[terms].tobytes()]})
 
     inner, outer = np.zeros((wide, wide)), np.zeros((TERMS, wide), np.float32)
-    for row in items.select("text").repartition(PARTS).mapInArrow(run, "inner binary, outer binary").toLocalIterator():
+    for row in items.select("text").repartition(PARTS).mapInArrow(run, "inner binary, terms binary, outer binary").toLocalIterator():
         inner += np.frombuffer(row.inner).reshape(wide, wide)
-        outer += np.frombuffer(row.outer, np.float32).reshape(TERMS, wide)
+        outer[np.frombuffer(row.terms, np.int64)] += np.frombuffer(row.outer, np.float32).reshape(-1, wide)
     values, vectors = np.linalg.eigh(inner)
     sound = values > 1e-5 * max(values.max(), 1e-9)
     small = (outer * weight) @ (vectors[:, sound] / np.sqrt(values[sound])).astype(np.float32)
@@ -182,6 +189,30 @@ def holds(region: np.ndarray, item: np.ndarray) -> float:
     return share if share >= SIMILAR and len(item) > len(answer) and (rows == answer).all(1).any() else 0.0
 
 
+def _groups(items: DataFrame) -> Iterator[pa.Table]:
+    """Items that share a space, as ``item_id, text, whole``. An item with more passages than
+    a space takes is cut into several texts, and ``whole`` is all of it. Neighbouring texts
+    share a block, so no passage is lost."""
+    rows, size = [], 0
+    for item_id, whole in items.select(F.col("item_id").cast("long"), "text").toLocalIterator():
+        found = re.findall(r"[^ \t-\r]+", whole or "")
+        for start in range(0, max(len(found) - BLOCK, min(len(found), 1)), (PASSAGES - 1) * BLOCK):
+            text = found[start : start + PASSAGES * BLOCK]
+            passages = -(-len(text) // BLOCK)
+            if size + passages > PASSAGES:
+                yield _table(rows)
+                rows, size = [], 0
+            rows.append((item_id, " ".join(text), whole))
+            size += passages
+    if rows:
+        yield _table(rows)
+
+
+def _table(rows: list[tuple[int, str, str]]) -> pa.Table:
+    ids, texts, wholes = zip(*rows)
+    return pa.table({"item_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string()), "whole": pa.array(wholes, pa.string())})
+
+
 def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id, contaminated, item_id, share`` for every document: the benchmark item that
     it repeats most fully, if any. ``items`` has ``item_id`` and ``text``; items and
@@ -190,10 +221,9 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     frequencies, n_docs = document_frequencies(docs), docs.count()
     schema = "doc_id long, item_id long, share double"
     found = spark.createDataFrame([], schema)
-    blocks = -(-items.count() // ITEMS)
-    for block in range(blocks):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select(F.col("item_id").cast("long"), "text")
-        search = _search(fit_space(some, frequencies, n_docs), some.toArrow())
+    groups = _groups(items)
+    while some := list(islice(groups, SPACES)):
+        search = _search([_placed(fit_space(spark.createDataFrame(g.select(["text"])), frequencies, n_docs), g) for g in some])
         found = found.unionByName(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, schema))
     best = found.groupBy("doc_id").agg(F.max(F.struct("share", (-F.col("item_id")).alias("item"))).alias("m"))
     return docs.select(F.col("doc_id").cast("long")).join(best, "doc_id", "left").select(
@@ -201,30 +231,36 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _search(space: LatentSpace, items: pa.Table):
-    """Compares all passages of a task's documents with a block of items."""
+def _placed(space: LatentSpace, items: pa.Table) -> tuple[LatentSpace, np.ndarray, np.ndarray, list[int], list[np.ndarray]]:
+    """The space as documents need it, the items' passages there, the row of ``items`` that
+    owns each passage, and each row's id and words."""
     _, hashes, before = words(*utf8(items["text"].combine_chunks()))
-    ids = items["item_id"].to_pylist()
-    known = [hashes[a:b] for a, b in zip(before[:-1], before[1:])]
     placed, _, first = space.place(hashes, before)
-    owner = np.repeat(np.arange(len(ids)), np.diff(first))
-    space = space.lightened(hashes, before)
+    _, all_words, bounds = words(*utf8(items["whole"].combine_chunks()))
+    known = [all_words[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+    return space.lightened(hashes, before), placed, np.repeat(np.arange(len(known)), np.diff(first)), items["item_id"].to_pylist(), known
+
+
+def _search(spaces: list[tuple[LatentSpace, np.ndarray, np.ndarray, list[int], list[np.ndarray]]]):
+    """Compares all passages of a task's documents with the items of some spaces."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 1 << 18):
             _, own, counts = words(*utf8(part.column("text")))
-            vectors, starts, heads = space.place(own, counts)
-            passage, item = np.nonzero(vectors @ placed.T >= CLOSE)
-            doc = np.searchsorted(heads, passage, "right") - 1
-            rows: dict[tuple[int, int], float] = {}
-            for p, i, d in zip(passage.tolist(), owner[item].tolist(), doc.tolist()):
-                if rows.get((d, i), 0) < SAME:
-                    reach = len(known[i])
-                    region = own[max(counts[d], starts[p] - reach) : min(counts[d + 1], starts[p] + 2 * BLOCK + reach)]
-                    rows[d, i] = max(rows.get((d, i), 0), holds(region, known[i]))
-            hits = [(d, i, share) for (d, i), share in rows.items() if share > 0]
+            hits = []
+            for space, placed, owner, ids, known in spaces:
+                vectors, starts, heads = space.place(own, counts)
+                passage, item = np.nonzero(vectors @ placed.T >= CLOSE)
+                doc = np.searchsorted(heads, passage, "right") - 1
+                rows: dict[tuple[int, int], float] = {}
+                for p, i, d in zip(passage.tolist(), owner[item].tolist(), doc.tolist()):
+                    if rows.get((d, i), 0) < SAME:
+                        reach = len(known[i])
+                        region = own[max(counts[d], starts[p] - reach) : min(counts[d + 1], starts[p] + 2 * BLOCK + reach)]
+                        rows[d, i] = max(rows.get((d, i), 0), holds(region, known[i]))
+                hits += [(d, ids[i], share) for (d, i), share in rows.items() if share > 0]
             ids_of = part.column("doc_id").take(pa.array([h[0] for h in hits], pa.int64()))
-            yield pa.RecordBatch.from_pydict({"doc_id": ids_of, "item_id": pa.array([ids[h[1]] for h in hits], pa.int64()), "share": pa.array([h[2] for h in hits], pa.float64())})
+            yield pa.RecordBatch.from_pydict({"doc_id": ids_of, "item_id": pa.array([h[1] for h in hits], pa.int64()), "share": pa.array([h[2] for h in hits], pa.float64())})
 
     return run
 

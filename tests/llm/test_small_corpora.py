@@ -215,6 +215,17 @@ def test_benchmark_passages(spark, none):
     assert contamination.contaminated(none, table).count() == 0
 
 
+def test_long_benchmark_passages(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "DIMENSIONS", 50)
+    monkeypatch.setattr(contamination, "PASSAGES", 50)
+    items = [(i, prose(1000 + i, 400)) for i in range(20)] + [(20, prose(2000, 900))]
+    # Each document holds one item, not in step with the blocks of words.
+    rows = [(i, f"{prose(3000 + i, 8)} {text} {prose(4000 + i, 30)}") for i, text in items] + [(99, prose(5000, 500))]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    found = contamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), table).collect()
+    assert {r.doc_id: r.item_id for r in found} == {i: i for i, _ in items} | {99: None}
+
+
 def test_quality(spark, none):
     good = [(i, prose(i, 60), "en", "s", 1) for i in range(300)]
     bad = [(1000 + i, prose(i, 30) + " vilething " + prose(i + 1, 30), None, "s", 0) for i in range(150)]
