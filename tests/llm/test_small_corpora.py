@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quotewin.llm import (
@@ -73,6 +74,18 @@ def test_repeated_substrings(docs, none):
     assert substring_dedup.remove_repeated(none).count() == 0
 
 
+def test_frequent_passages_are_not_gathered_in_a_window(docs, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def parquet(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    substring_dedup.repeated_spans(docs.where("text is not null"))
+    assert plans and not any("Window" in plan for plan in plans)
+
+
 def test_merged_transforms_group_equal_strings():
     rng = np.random.default_rng(0)
     segments = [bytes(rng.integers(97, 99, n, dtype=np.uint8)) * 3 for n in (20, 25, 30, 40)] + [b"q" * 130, b"q" * 90]
