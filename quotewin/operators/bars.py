@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotewin.operators.windows import LENGTH, with_windows
+from quotewin.operators.windows import LENGTH, bucket, duration_us, with_windows
 from quotewin.schemas import QUOTE_BAR_COLUMNS
 
 # Revision order of a landed bar: the latest arrival wins, then the latest poll,
@@ -75,6 +75,32 @@ def late_bars(bars: DataFrame, delay: str = "2 minutes", length: str = LENGTH) -
     return late.dropDuplicates(["quote_id"]).select(*cols, "window_end", "delay_seconds")
 
 
+def behind_watermark(
+    bars: DataFrame, delay: str = "2 minutes", known: int | None = None, length: str = LENGTH, slide: str = "1 minute"
+) -> DataFrame:
+    """Bars that arrive when a window they belong to is closed, with their ``watermark`` and the
+    number ``windows_missed`` of such windows.
+
+    A bar's watermark is the greatest ``ts`` of all bars that arrived before it, less ``delay``;
+    ``known`` is the greatest one of earlier bars, in microseconds. Bars that arrive together
+    do not count for each other. The running maximum is taken within each minute of arrival
+    and then over one row a minute, so no task orders all bars."""
+    minute = duration_us("1 minute")
+    timed = bars.where(F.col("ts").isNotNull()).withColumn("_minute", bucket("arrival_ts", minute))
+    earlier = Window.partitionBy("_minute").orderBy(F.unix_micros("arrival_ts")).rangeBetween(Window.unboundedPreceding, -1)
+    within = timed.withColumn("_within", F.max(F.unix_micros("ts")).over(earlier))
+    minutes = timed.groupBy("_minute").agg(F.max(F.unix_micros("ts")).alias("_high"))
+    before = F.max("_high").over(Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1))
+    highs = minutes.select("_minute", before.alias("_before"))
+    high = F.greatest("_within", "_before", F.lit(known).cast("long"))
+    watermark, step = F.timestamp_micros(high - duration_us(delay)), duration_us(slide)
+    # The first of the bar's windows to end does so one step after the start of its own step.
+    closed = bucket(watermark, step) - bucket("ts", step)
+    missed = F.when(closed > 0, F.least(closed, F.lit(duration_us(length) // step))).cast("int")
+    judged = within.join(highs, "_minute").withColumn("watermark", watermark).withColumn("windows_missed", missed)
+    return judged.where(F.col("windows_missed").isNotNull()).drop("_minute", "_within", "_before")
+
+
 # Names of the consistency rules, in reporting order.
 RULES = ["low_above_high", "open_outside", "close_outside", "nonpositive_price", "negative_volume"]
 

@@ -37,7 +37,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
@@ -65,7 +66,7 @@ def merge_latest(
     """
     cols = list(rows.columns)
     new = rows.withColumn(partition_col, utc_day(partition_of))
-    stored = _read_or_none(spark, path)
+    stored = read_or_none(spark, path)
     if stored is None:
         merged = latest_revision(new, key=[partition_col, *key], order=order, columns=[*cols, partition_col])
         overwrite_partitions(merged, path, [partition_col])

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewin.functions import json_object, json_text, strict_json, to_price, to_volume, wall_time
-from quotewin.schemas import POLL_BAR_COLUMNS, PRICE_FIELDS
+from quotewin.schemas import POLL_BAR_COLUMNS, POLL_LINES, PRICE_FIELDS
 
 #: Longer than any file can be older than the newest one, so that none is passed over.
 NO_FILE_TOO_OLD = "100000d"
@@ -81,6 +81,15 @@ def stream_landing(
     return _file_lines(files, folder)
 
 
+def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Lines that were stored as Parquet files, as a stream: the same columns as
+    :func:`stream_landing` gives, with arrival times as they were stored."""
+    reader = spark.readStream.schema(POLL_LINES).option("maxFileAge", NO_FILE_TOO_OLD)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder).select(*LINE_COLS)
+
+
 def line_objects(lines: DataFrame) -> DataFrame:
     """Adds ``_n``, the number of elements when the line is an array, and ``_objects``, its
     object elements with their 0-based position; a bare object is the single element at
@@ -154,3 +163,32 @@ def quotes_to_bars(quotes: DataFrame) -> DataFrame:
 def poll_bars(lines: DataFrame) -> DataFrame:
     """Lines to typed bars keyed by (file_path, line_no, position)."""
     return quotes_to_bars(parse_poll_lines(lines)).select(*POLL_BAR_COLUMNS)
+
+
+def line_items(lines: DataFrame) -> DataFrame:
+    """Every line as rows: one per object element, parsed to a typed bar with
+    ``is_bar`` true, or a single row with ``is_bar`` false when the line holds no
+    object. Columns ``file_path, line_no, position, is_bar, symbol, ts, open, close,
+    volume, arrival_ts``."""
+    keep = ["file_path", "line_no", "modified_ts"]
+    staged = line_objects(lines.select(*keep, "value"))
+    rows = staged.select(*keep, F.explode_outer("_objects").alias("_x"))
+    quote = quote_texts("_x.elem")
+    parsed = rows.select(
+        *keep,
+        F.col("_x.pos").cast("int").alias("position"),
+        F.col("_x").isNotNull().alias("is_bar"),
+        *[quote[name].alias(name) for name in ("symbol", "timestamp", "open", "close", "volume")],
+    )
+    return parsed.select(
+        "file_path",
+        "line_no",
+        "position",
+        "is_bar",
+        "symbol",
+        wall_time("timestamp").alias("ts"),
+        to_price("open").alias("open"),
+        to_price("close").alias("close"),
+        to_volume("volume").alias("volume"),
+        F.col("modified_ts").alias("arrival_ts"),
+    )

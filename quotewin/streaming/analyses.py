@@ -1,212 +1,129 @@
 """The four analyses on a stream of poll files.
 
-Each analysis is one streaming query: a watermarked aggregate by window and symbol,
-emitted in append mode once the watermark passes a window's end, then finished
-(gate, score, rank) inside ``foreachBatch``, where all symbols of a closed window
-arrive together. The moving average, profit and volume keep running means and sums
-as state. RSI keeps each window's bars, bounded by what arrives in ten minutes,
-because its order is by bar time while windows may follow arrival time.
-
-Every line of a file is kept as a row for the RSI gate, even when it holds no quote,
-so that ``[]`` and broken lines count as the polls they were. A finished batch is
-written three ways: one ordered text file per window, a results table partitioned by
-micro-batch (overwritten when a batch is replayed, hence exactly once), and the
-console.
+The rankings of a window are stored when it closes: when a line has landed that is later
+than the window's end by more than a delay, or when a replay's input ends. A line that
+belongs to a window already stored has it ranked and stored anew, so nothing is lost to
+lateness. Without a delay, windows are stored from their first quote on and renewed with
+each further one.
+
+Each time, the batch analyses run over the landed lines of just the windows concerned, so
+streams and batches agree. A ranking goes to three places: a results table, whose latest
+edition of a window counts; one ordered text file per window; and the console.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from quotewin.functions import checked_sum, gain_loss, rsi_score, to_price, to_volume, wall_time
 from quotewin.operators import indicators as ind
-from quotewin.operators.ranking import rank_symbols
+from quotewin.operators.windows import bucket, duration_us, with_windows
+from quotewin.plans.ingest import POLL_IDENTITY, POLL_ORDER
+from quotewin.plans.rankings import ANALYSES, CONSOLE_ROWS, TITLE, four_analyses
 from quotewin.sinks.console import show_ranked
 from quotewin.sinks.text_rankings import LINE_COLUMNS, write_ranked
-from quotewin.sources.polls import line_objects, quote_texts, stream_landing
-
-ANALYSES = ("sma", "mps", "rsi", "hvt")
-SLIDE = {"sma": "5 minutes", "mps": "5 minutes", "rsi": "1 minute", "hvt": None}
-TITLE = {
-    "sma": "Simple Moving Average Closing Price",
-    "mps": "Maximum Profitable Stock",
-    "rsi": "Relative Strength Index",
-    "hvt": "Buy this Stock having Highest Volume Traded",
+from quotewin.sources.polls import stream_landing
+from quotewin.streaming.landed import DAY, Landed, replay as replay_lines, watch, write_partitions
+
+LENGTH = duration_us(ind.LENGTH)
+MINUTE = duration_us("1 minute")
+#: Before and after all times, in microseconds.
+NEVER, ALWAYS = -(1 << 62), 1 << 62
+RESULT_SCHEMA = {
+    "sma": "avg_closing_price double",
+    "mps": "avg_close double, avg_open double, profit double",
+    "rsi": "rsi double",
+    "hvt": "total_volume long",
 }
-SHOW_ROWS = {"sma": 20, "rsi": 20, "mps": 1, "hvt": 1}
-RESULT_COLUMNS = {
-    "sma": ["avg_closing_price"],
-    "mps": ["avg_close", "avg_open", "profit"],
-    "rsi": ["rsi"],
-    "hvt": ["total_volume"],
-}
-WINDOW_COLS = ["window_start", "window_end", "symbol"]
-ITEM_ORDER = ["ts", "file_path", "line_no", "position"]
-
-
-def line_items(lines: DataFrame) -> DataFrame:
-    """Every line as rows: one per object element, parsed to a typed bar with
-    ``is_bar`` true, or a single row with ``is_bar`` false when the line holds no
-    object. Columns ``file_path, line_no, position, is_bar, symbol, ts, open, close,
-    volume, arrival_ts``."""
-    keep = ["file_path", "line_no", "modified_ts"]
-    staged = line_objects(lines.select(*keep, "value"))
-    rows = staged.select(*keep, F.explode_outer("_objects").alias("_x"))
-    quote = quote_texts("_x.elem")
-    parsed = rows.select(
-        *keep,
-        F.col("_x.pos").cast("int").alias("position"),
-        F.col("_x").isNotNull().alias("is_bar"),
-        *[quote[name].alias(name) for name in ("symbol", "timestamp", "open", "close", "volume")],
-    )
-    return parsed.select(
-        "file_path",
-        "line_no",
-        "position",
-        "is_bar",
-        "symbol",
-        wall_time("timestamp").alias("ts"),
-        to_price("open").alias("open"),
-        to_price("close").alias("close"),
-        to_volume("volume").alias("volume"),
-        F.col("modified_ts").alias("arrival_ts"),
-    )
-
-
-def _window(time_col: str, analysis: str):
-    slide = SLIDE[analysis]
-    return F.window(time_col, ind.LENGTH, slide) if slide else F.window(time_col, ind.LENGTH)
-
-
-def windowed_state(items: DataFrame, analysis: str, time_col: str, delay: str) -> DataFrame:
-    """The streaming aggregate of one analysis, keyed by ``window`` and ``symbol``.
-    Positions in ``posexplode_outer`` order are kept only where needed (RSI)."""
-    timed = items.where(F.col(time_col).isNotNull()).withWatermark(time_col, delay)
-    if analysis == "rsi":
-        item = F.struct(*[F.col(c) for c in ITEM_ORDER], F.col("close"), F.col("is_bar"))
-        return timed.groupBy(_window(time_col, analysis).alias("window"), "is_bar", "symbol").agg(
-            F.collect_list(item).alias("items")
-        )
-    # Lines without bars stay in the plan, in groups of their own, so that their arrival
-    # moves the watermark; a filter here would be pushed below the watermark.
-    if analysis == "hvt":
-        aggs = [checked_sum("volume").alias("total_volume")]
-    else:
-        aggs = [F.avg("close").alias("avg_close"), F.avg("open").alias("avg_open")]
-    return timed.groupBy(_window(time_col, analysis).alias("window"), "is_bar", "symbol").agg(*aggs)
-
-
-def finish_rsi_items(groups: DataFrame, min_lines: int = 10) -> DataFrame:
-    """RSI of closed windows from their collected items: the gate counts distinct lines
-    (file_path, line_no) of every item, bars or not; bars are ordered by ts (NULL
-    first), file_path, line_no, position inside each window and symbol."""
-    rows = groups.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "symbol",
-        F.explode("items").alias("it"),
-    ).select(*WINDOW_COLS, "it.*")
-    lines = rows.select("window_start", "file_path", "line_no").distinct()
-    gate = lines.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_lines"))
-    passing = gate.where(F.col("n_lines") >= min_lines).select("window_start")
-    bars = rows.where(F.col("is_bar"))
-    w = Window.partitionBy("window_start", "symbol").orderBy(
-        *[F.col(c).asc_nulls_first() for c in ITEM_ORDER]
-    )
-    prev = F.when(F.col("symbol").isNotNull(), F.lag("close").over(w))
-    gain, loss = gain_loss("close", prev)
-    changes = bars.select(*WINDOW_COLS, gain.alias("gain"), loss.alias("loss"))
-    means = changes.groupBy(*WINDOW_COLS).agg(F.avg("gain").alias("avg_gain"), F.avg("loss").alias("avg_loss"))
-    kept = means.join(passing, "window_start", "left_semi")
-    scored = kept.select(*WINDOW_COLS, rsi_score("avg_gain", "avg_loss").alias("rsi"))
-    return rank_symbols(scored, "rsi")
-
-
-def finish_batch(groups: DataFrame, analysis: str, min_lines: int = 10) -> DataFrame:
-    """Closed windows of one micro-batch to their finished ranking."""
-    if analysis == "rsi":
-        return finish_rsi_items(groups, min_lines)
-    flat = groups.where(F.col("is_bar")).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*"
-    ).drop("window", "is_bar")
-    if analysis == "sma":
-        return ind.finish_moving_average(flat)
-    if analysis == "mps":
-        return ind.finish_max_profit(flat)
-    return rank_symbols(flat, "total_volume")
-
-
-def batch_writer(
-    analysis: str, out: str, show: bool = True, min_lines: int = 10
-) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function of one analysis."""
-
-    def write(groups: DataFrame, epoch_id: int) -> None:
-        ranked = finish_batch(groups, analysis, min_lines).persist()
-        try:
-            if ranked.isEmpty():
-                return
-            cols = [*WINDOW_COLS, *RESULT_COLUMNS[analysis], "rank"]
-            (
-                ranked.select(*cols)
-                .withColumn("epoch", F.lit(epoch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("epoch")
-                .parquet(f"{out}/results/{analysis}")
+
+
+class Rankings:
+    """Keeps the rankings of all windows over the stream's clock under ``<out>``.
+    ``delay=None`` stores windows before they close."""
+
+    def __init__(self, analyses: Sequence[str] = ANALYSES, delay: str | None = "1 minute", show: bool = True) -> None:
+        self.analyses, self.show = tuple(analyses), show
+        self.delay = None if delay is None else duration_us(delay)
+
+    def update(self, landed: Landed, epoch: int) -> None:
+        # Editions are even for micro-batches and odd for the ends of replays.
+        edition = 2 * epoch
+        kept = landed.noted("rankings", edition - 1) or landed.noted("rankings", edition - 2)
+        before = kept.closed if kept else NEVER
+        latest = landed.batch(epoch).agg(F.max(F.unix_micros(landed.clock))).first()[0]
+        if self.delay is None:
+            before = closed = ALWAYS
+        else:
+            closed = max(before, NEVER if latest is None else latest - self.delay)
+        self._store(landed, edition, before, closed, landed.batch(epoch).where(F.unix_micros(landed.clock) < before))
+        landed.note("rankings", edition, closed=closed)
+
+    def finish(self, landed: Landed, epoch: int) -> None:
+        if self.delay is None:
+            return
+        edition = 2 * epoch + 1
+        before = (landed.noted("rankings", edition) or landed.noted("rankings", edition - 1)).closed
+        latest = landed.items().where(self._since(landed, before)).agg(F.max(F.unix_micros(landed.clock))).first()[0]
+        closed = before if latest is None else latest // MINUTE * MINUTE + LENGTH
+        if closed > before:
+            self._store(landed, edition, before, closed, None)
+            landed.note("rankings", edition, closed=closed)
+
+    @staticmethod
+    def _since(landed: Landed, before: int):
+        """Lines that a window ending after ``before`` can hold."""
+        start = max(before - LENGTH, NEVER)
+        return (F.col("day") >= start // DAY) & (F.unix_micros(landed.clock) >= start)
+
+    def _store(self, landed: Landed, edition: int, before: int, closed: int, late: DataFrame | None) -> None:
+        """Ranks and stores the windows that end after ``before`` and not after ``closed``, and
+        those up to ``closed`` that hold a ``late`` line."""
+        slots = [] if late is None else [r[0] for r in late.select(bucket(landed.clock, LENGTH)).distinct().collect()]
+        near = {s + i for s in slots for i in (-1, 0, 1)}
+        days = {s * LENGTH // DAY for s in near}
+        wanted = self._since(landed, before) | (F.col("day").isin(days) & bucket(landed.clock, LENGTH).isin(near))
+        items = landed.items().where(wanted)
+        end = F.unix_micros("window_end")
+        due = (end > before) & (end <= closed)
+        if slots:
+            touched = with_windows(late.select(landed.clock).distinct(), ind.LENGTH, "1 minute", landed.clock)
+            touched = touched.select("window_start", F.lit(True).alias("touched")).distinct()
+            due = due | (F.col("touched") & (end <= closed))
+        rankings = four_analyses(items.where("is_bar"), landed.clock, POLL_ORDER, POLL_IDENTITY, gate_rows=items)
+        for analysis in self.analyses:
+            ranked = rankings[analysis]
+            if slots:
+                ranked = ranked.join(touched, "window_start", "left")
+            rows = ranked.where(due).drop("touched").withColumns(
+                {"day": bucket("window_start", DAY).cast("int"), "edition": F.lit(edition)}
             )
-            write_ranked(ranked, out, analysis)
-            if show:
-                show_ranked(ranked, TITLE[analysis], SHOW_ROWS[analysis], ["symbol", *LINE_COLUMNS[analysis]])
-        finally:
-            ranked.unpersist()
+            write_partitions(rows, f"{landed.out}/results/{analysis}", "day", "edition")
+            stored = read_edition(landed.spark, landed.out, analysis, edition)
+            write_ranked(stored, landed.out, analysis)
+            if self.show:
+                show_ranked(stored, TITLE[analysis], CONSOLE_ROWS[analysis], ["symbol", *LINE_COLUMNS[analysis]])
 
-    return write
 
+def _results(spark: SparkSession, out: str, analysis: str) -> DataFrame:
+    schema = f"window_start timestamp, window_end timestamp, symbol string, {RESULT_SCHEMA[analysis]}, rank int, day int, edition int"
+    return spark.read.schema(schema).parquet(f"{out.rstrip('/')}/results/{analysis}")
+
+
+def read_edition(spark: SparkSession, out: str, analysis: str, edition: int) -> DataFrame:
+    """What one micro-batch, or the end of a replay, has ranked."""
+    return _results(spark, out, analysis).where(F.col("edition") == edition)
 
-def start_analysis(
-    items: DataFrame,
-    analysis: str,
-    out: str,
-    time_col: str = "arrival_ts",
-    delay: str = "1 minute",
-    every: str | None = "60 seconds",
-    show: bool = True,
-    min_lines: int = 10,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Starts one analysis over a stream of line items; progress is kept under
-    ``<out>/checkpoint_dir/<analysis>`` and resumes from there. ``every=None`` runs
-    until the input present now is processed (replay). ``state_partitions`` sets the
-    number of state partitions when the query first starts; Spark keeps it in the
-    checkpoint for every restart."""
-    state = windowed_state(items, analysis, time_col, delay)
-    writer = (
-        state.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{out}/checkpoint_dir/{analysis}")
-        .queryName(f"quotes_{analysis}_{time_col}")
-        .foreachBatch(batch_writer(analysis, out, show, min_lines))
-    )
-    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-    return start_with_partitions(items.sparkSession, writer, state_partitions)
-
-
-def start_with_partitions(spark: SparkSession, writer, partitions: int | None) -> StreamingQuery:
-    """Starts a stream with ``partitions`` shuffle partitions for its state, leaving the
-    session's own setting as it was."""
-    if not partitions:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, before)
+
+def read_results(spark: SparkSession, out: str, analysis: str, since: int = NEVER) -> DataFrame:
+    """The stored ranking of every window that starts at ``since`` (in microseconds) or later,
+    as its latest edition gives it."""
+    rows = _results(spark, out, analysis)
+    if since > NEVER:
+        rows = rows.where((F.col("day") >= since // DAY) & (F.unix_micros("window_start") >= since))
+    latest = rows.groupBy("day", "window_start").agg(F.max("edition").alias("edition"))
+    return rows.join(latest, ["day", "window_start", "edition"], "left_semi").drop("day", "edition")
 
 
 def run_all(
@@ -216,37 +133,16 @@ def run_all(
     run_for: float = 1810,
     replay: bool = False,
     time_col: str = "arrival_ts",
-    delay: str = "1 minute",
-    analyses: tuple[str, ...] = ANALYSES,
+    delay: str | None = "1 minute",
+    analyses: Sequence[str] = ANALYSES,
     show: bool = True,
     max_files: int | None = None,
     every: str = "60 seconds",
-    state_partitions: int | None = None,
 ) -> None:
-    """Feeds the landing folder to the analyses, each as its own query triggered
-    ``every`` interval, for ``run_for`` seconds, or until the present input is
-    processed when ``replay`` is set."""
-    items = line_items(stream_landing(spark, landing, max_files))
-    started = [
-        start_analysis(items, a, out, time_col, delay, None if replay else every, show, state_partitions=state_partitions)
-        for a in analyses
-    ]
-    try:
-        if replay:
-            for q in started:
-                q.awaitTermination()
-        else:
-            # Past terminations in the session would end the wait at once.
-            spark.streams.resetTerminated()
-            spark.streams.awaitAnyTermination(run_for)
-    finally:
-        for q in started:
-            q.stop()
-    for q in started:
-        if q.exception() is not None:
-            raise q.exception()
-
-
-def read_results(spark: SparkSession, out: str, analysis: str) -> DataFrame:
-    """Everything one analysis has emitted, without the micro-batch column."""
-    return spark.read.parquet(f"{out}/results/{analysis}").drop("epoch")
+    """Ranks the quotes of a landing folder as its files come in, for ``run_for`` seconds, or
+    all that are present when ``replay`` is set."""
+    lines, steps = stream_landing(spark, landing, max_files), [Rankings(analyses, delay, show)]
+    if replay:
+        replay_lines(lines, out, time_col, steps)
+    else:
+        watch(lines, out, time_col, steps, run_for, every)

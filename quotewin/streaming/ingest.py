@@ -26,10 +26,14 @@ def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
 def ingest_poll_files(
     spark: SparkSession, landing: str, out: str, max_files: int | None = None, every: str | None = None
 ):
-    """Appends the typed bars of newly landed poll files to ``<out>/bars`` and lines
+    """Ingests the poll files of a landing folder; see :func:`ingest_lines`."""
+    return ingest_lines(stream_landing(spark, landing, max_files), out, every)
+
+
+def ingest_lines(lines: DataFrame, out: str, every: str | None = None):
+    """Appends the typed bars of newly landed poll lines to ``<out>/bars`` and lines
     without bars to ``<out>/bad_lines``, exactly once across stops and restarts.
     ``every=None`` processes what is present now and stops."""
-    lines = stream_landing(spark, landing, max_files)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()

@@ -5,16 +5,22 @@ from __future__ import annotations
 
 import json
 import os
+import random
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from quotewin.plans.ingest import arrival_rankings
-from quotewin.plans.rankings import METRIC
-from quotewin.sources.polls import bad_poll_lines, poll_bars, read_landing
+from quotewin.plans.ingest import POLL_IDENTITY, POLL_ORDER, arrival_rankings
+from quotewin.plans.rankings import METRIC, four_analyses, union_rankings
+from quotewin.schemas import POLL_LINES
+from quotewin.sinks.text_rankings import read_ranked
+from quotewin.sources.polls import bad_poll_lines, poll_bars, read_landing, stream_landing, stream_lines
 from quotewin.streaming import analyses as sa
 from quotewin.streaming import ingest as si
+from quotewin.streaming.alerts import SignalAlerts, read_alerts
+from quotewin.streaming.landed import follow, replay
+from quotewin.streaming.lateness import LateArrivals, read_late_arrivals
 from tests import sessions as S
 
 EASTERN_OFFSET = timedelta(hours=5)  # January: US/Eastern is UTC-5
@@ -41,74 +47,129 @@ def quote(sym: str, minute: int, close: float, open_: float, volume: int) -> dic
 def golden_files(folder, minutes=range(10)) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     for m in minutes:
-        qs = [quote(s, m, float(S.CLOSES[s][m]), S.CLOSES[s][m] + S.OPEN_SHIFT[s], S.VOLUME[s]) for s in S.CLOSES]
+        qs = [quote(s, m, float(S.CLOSES[s][m % 10]), S.CLOSES[s][m % 10] + S.OPEN_SHIFT[s], S.VOLUME[s]) for s in S.CLOSES]
         poll_file(folder, m, qs)
 
 
-def end_marker(folder, content="[]", days=1) -> None:
-    """A made-up empty poll landing a day later: it moves the watermark past every real
-    window, and the run's closing micro-batch emits those windows."""
-    path = folder / f"stocks_price_end{days}.json"
-    path.write_text(content + "\n")
-    at = S.START + timedelta(days=days)
-    os.utime(path, (at.timestamp(), at.timestamp()))
-
-
 def emitted(spark, out, analyses=sa.ANALYSES):
-    parts = []
+    rows = []
     for a in analyses:
-        try:
-            r = sa.read_results(spark, out, a)
-        except Exception:
-            continue
-        parts.append(r.select(F.lit(a).alias("analysis"), "window_start", "symbol",
-                              F.col(METRIC[a]).cast("double").alias("value"), "rank"))
-    if not parts:
-        return []
-    df = parts[0]
-    for p in parts[1:]:
-        df = df.unionByName(p)
-    return sorted(tuple(r) for r in df.collect())
+        columns = [F.lit(a).alias("analysis"), "window_start", "symbol", F.col(METRIC[a]).cast("double").alias("value"), "rank"]
+        rows += map(tuple, sa.read_results(spark, out, a).select(*columns).collect())
+    return sorted(rows)
+
+
+def assert_same_rankings(got, batch):
+    want = sorted(map(tuple, batch.select("analysis", "window_start", "symbol", "value", "rank").collect()))
+    assert len(got) == len(want) > 0
+    for a, b in zip(got, want):
+        assert a[:3] == b[:3] and a[4] == b[4] and a[3] == pytest.approx(b[3])
 
 
 def test_arrival_stream_equals_batch_and_restart_emits_nothing(spark, tmp_path, scratch):
     landing = tmp_path / "landing" / "edge-1"
     golden_files(landing)
-    # Made-up broken and empty polls: they count as polls for the gate.
-    (landing / "stocks_price_x.json").write_text("[]\n")
-    os.utime(landing / "stocks_price_x.json", ((S.START + timedelta(minutes=3, seconds=30)).timestamp(),) * 2)
-    end_marker(landing)
+    # A made-up empty poll: it counts as a poll for the gate.
+    poll_file(landing, 3, [], name="x", arrival=S.START + timedelta(minutes=3, seconds=30))
     root = str(tmp_path / "landing")
-    sa.run_all(spark, root, scratch, replay=True, show=False, max_files=3)
+    sa.run_all(spark, root, scratch, replay=True, show=False, max_files=6)
     first = emitted(spark, scratch)
-    batch = arrival_rankings(read_landing(spark, root))
-    want = sorted(tuple(r) for r in batch.select("analysis", "window_start", "symbol", "value", "rank").collect())
-    assert len(first) == len(want) > 0
-    for a, b in zip(first, want):
-        assert a[:3] == b[:3] and a[4] == b[4] and a[3] == pytest.approx(b[3])
+    assert_same_rankings(first, arrival_rankings(read_landing(spark, root)))
+    editions = spark.read.parquet(f"{scratch}/results/sma").select("edition").distinct().count()
     sa.run_all(spark, root, scratch, replay=True, show=False)
     assert emitted(spark, scratch) == first
-    ranked_rsi = [r for r in first if r[0] == "rsi"]
-    assert {r[2] for r in ranked_rsi} == {"UP", "ZIG", "DOWN", "FLAT"}
+    assert spark.read.parquet(f"{scratch}/results/sma").select("edition").distinct().count() == editions
+    assert {r[2] for r in first if r[0] == "rsi"} == {"UP", "ZIG", "DOWN", "FLAT"}
 
 
-def test_event_time_stream_closes_windows_by_watermark(spark, tmp_path, scratch):
+@pytest.mark.parametrize("time_col, delay", [("arrival_ts", "1 minute"), ("ts", "2 minutes"), ("ts", None)])
+def test_late_files_correct_windows_after_a_restart(spark, tmp_path, scratch, time_col, delay):
+    """Files land after later ones have closed their windows; every line ends up counted."""
     landing = tmp_path / "landing" / "edge-1"
-    golden_files(landing)
     root = str(tmp_path / "landing")
-    run = lambda: sa.run_all(spark, root, scratch, replay=True, time_col="ts", delay="2 minutes",
-                             analyses=("rsi",), show=False)
-    run()
-    assert emitted(spark, scratch, ("rsi",)) == []
-    # A made-up bar far later moves the watermark past every real window.
-    poll_file(landing, 60, [quote("UP", 60, 30.0, 30.0, 1)], name="later")
+
+    def run():
+        sa.run_all(spark, root, scratch, replay=True, time_col=time_col, delay=delay, analyses=("rsi", "hvt"), show=False)
+
+    golden_files(landing, [0, 1, 2, 4, 5, 6, 7, 8, 9, 40, 41])
     run()
-    got = sorted(emitted(spark, scratch, ("rsi",)), key=lambda r: r[4])
-    assert [(r[2], round(r[3], 6)) for r in got] == [("UP", 100.0), ("ZIG", 71.428571), ("DOWN", 0.0), ("FLAT", 0.0)]
-    # A late bar for a closed window is dropped: nothing new is emitted.
-    poll_file(landing, 5, [quote("UP", 5, 99.0, 99.0, 1)], name="late", arrival=S.START + timedelta(hours=2))
+    golden_files(landing, [3, 12])
+    # Made up: a quote that lands two days after its minute.
+    poll_file(landing, 5, [quote("LATE", 5, 9.0, 9.0, 7)], name="late", arrival=S.START + timedelta(days=2))
     run()
-    assert sorted(emitted(spark, scratch, ("rsi",)), key=lambda r: r[4]) == got
+    lines = read_landing(spark, root)
+    if time_col == "ts":
+        batch = union_rankings(four_analyses(poll_bars(lines), "ts", POLL_ORDER, POLL_IDENTITY))
+    else:
+        batch = arrival_rankings(lines)
+    assert_same_rankings(emitted(spark, scratch, ("rsi", "hvt")), batch.where("analysis in ('rsi', 'hvt')"))
+    key = "2024-01-02_09-40-00"
+    texts = read_ranked(spark, scratch, "hvt").where(F.col("window_key") == key)
+    assert texts.where("symbol = 'LATE'").count() == (1 if time_col == "ts" else 0)
+
+
+def test_windows_wait_until_they_close(spark, tmp_path, scratch):
+    landing = tmp_path / "landing" / "edge-1"
+    golden_files(landing, [0, 5, 12])
+    follow(stream_landing(spark, str(tmp_path / "landing")), scratch, "arrival_ts", [sa.Rankings(["hvt"], "3 minutes", False)]).awaitTermination()
+    assert emitted(spark, scratch, ("hvt",)) == []
+    golden_files(landing, [13])
+    follow(stream_landing(spark, str(tmp_path / "landing")), scratch, "arrival_ts", [sa.Rankings(["hvt"], "3 minutes", False)]).awaitTermination()
+    assert {r[1].minute for r in emitted(spark, scratch, ("hvt",))} == {30}
+
+
+def landed_in_turn(spark, folder, parts, steps, out):
+    """Stores each part of the made-up lines as a file and takes it in by a run of its own."""
+    for part in parts:
+        spark.createDataFrame(part, POLL_LINES).coalesce(1).write.mode("append").parquet(folder)
+        replay(stream_lines(spark, folder), out, "arrival_ts", steps)
+
+
+def made_up_lines(seed, count=60):
+    """Lines whose quotes are up to half an hour old, some landing at the same moment."""
+    rng, lines = random.Random(seed), []
+    for i in range(count):
+        at = rng.randrange(0, 90)
+        quotes = [quote(rng.choice(["A", "B", None]), at - rng.choice([0, 0, 1, 2, 9, 30]), rng.uniform(1, 9), 1.0, 1) for _ in range(rng.randint(0, 3))]
+        lines.append((f"landing/c/{i}.json", S.START + timedelta(minutes=at), 1, json.dumps(quotes)))
+    return lines
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_each_late_quote_is_stored_once(spark, scratch, in_order):
+    lines = made_up_lines(1)
+    if in_order:
+        lines.sort(key=lambda line: line[1])
+    parts = [lines[:25], lines[25:26], lines[26:]]
+    landed_in_turn(spark, f"{scratch}/lines", parts, [LateArrivals()], f"{scratch}/out")
+    bars = [tuple(r) for r in poll_bars(spark.createDataFrame(lines, POLL_LINES)).select("file_path", "position", "ts", "arrival_ts").collect()]
+    want = {}
+    for path, position, ts, arrival in bars:
+        before = [b[2] for b in bars if b[3] < arrival]
+        if before:
+            watermark = max(before) - timedelta(minutes=2)
+            missed = sum(ts + timedelta(minutes=m) <= watermark for m in range(1, 11))
+            if missed:
+                want[path, position] = (watermark, missed)
+    got = read_late_arrivals(spark, f"{scratch}/out").collect()
+    assert {(r.file_path, r.position): (r.watermark, r.windows_missed) for r in got} == want and len(got) == len(want) > 5
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_alerts_form_a_chain(spark, scratch, in_order):
+    lines = made_up_lines(2, 150)
+    if in_order:
+        lines.sort(key=lambda line: line[1])
+    landed_in_turn(spark, f"{scratch}/lines", [lines[:70], lines[70:]], [sa.Rankings(["rsi"], show=False), SignalAlerts()], f"{scratch}/out")
+    state, want = {}, []
+    batch = arrival_rankings(spark.createDataFrame(lines, POLL_LINES)).where("analysis = 'rsi'")
+    for r in sorted(batch.collect(), key=lambda r: r.window_start):
+        signal = "overbought" if r.value > 70 else "oversold" if r.value < 30 else "neutral"
+        if signal != state.get(r.symbol, "neutral"):
+            want.append((r.window_start, r.symbol, state.get(r.symbol, "neutral"), signal))
+        state[r.symbol] = signal
+    got = [(r.window_start, r.symbol, r.previous_signal, r.signal) for r in read_alerts(spark, f"{scratch}/out").collect()]
+    assert sorted(got, key=str) == sorted(want, key=str) and len(want) > 5
 
 
 def test_ingest_stream_stores_each_row_once(spark, tmp_path, scratch):
@@ -156,7 +217,7 @@ def test_live_run_stops_after_its_run_length(spark, tmp_path, scratch):
 
     landing = tmp_path / "landing" / "edge-1"
     golden_files(landing)
-    end_marker(landing)
+    poll_file(landing, 60, [])
     t0 = time.monotonic()
     sa.run_all(spark, str(tmp_path / "landing"), scratch, run_for=45, every="1 second", show=False, analyses=("hvt",))
     assert time.monotonic() - t0 < 90
