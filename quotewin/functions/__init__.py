@@ -3,6 +3,8 @@
 from quotewin.functions.scalars import (
     EXCHANGE_TZ,
     checked_sum,
+    exchange_day,
+    exchange_time,
     gain_loss,
     json_object,
     json_text,
@@ -20,6 +22,8 @@ from quotewin.functions.scalars import (
 __all__ = [
     "EXCHANGE_TZ",
     "checked_sum",
+    "exchange_day",
+    "exchange_time",
     "gain_loss",
     "json_object",
     "json_text",

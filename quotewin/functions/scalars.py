@@ -73,6 +73,17 @@ def utc_text(c: Column | str, fmt: str) -> Column:
     return F.date_format(ntz, fmt)
 
 
+def exchange_time(c: Column | str, tz: str = EXCHANGE_TZ) -> Column:
+    """An instant as the exchange's wall time, without a zone and whatever the session's."""
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), F.expr(_EPOCH_NTZ))
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
+
+
+def exchange_day(c: Column | str) -> Column:
+    """The exchange's date at an instant."""
+    return exchange_time(c).cast("date")
+
+
 def strict_json(c: Column | str) -> Column:
     """The text as a variant whose numbers are strings holding their literal, so that
     ``1.50`` and ``4e3`` keep their form. NULL unless the whole text is one JSON value:

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
-from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 
-SQL_DIR = Path(__file__).resolve().parent.parent / "quotewin" / "plans" / "sql"
 TABLES = ["quote_bars", "poll_lines", "vendor_responses", "watchlists", "listings"]
 
 

@@ -6,8 +6,9 @@ from __future__ import annotations
 
 import pytest
 
-from quotewin.plans import ingest, outputs, quality, rankings, vendor_jobs
-from tests.compare import SQL_DIR, assert_same, duckdb_result, split_rank
+from quotewin.plans import advice, history, ingest, outputs, quality, rankings, vendor_jobs
+from quotewin.plans.sql import statement, statements
+from tests.compare import assert_same, duckdb_result, split_rank
 
 JOBS = {
     "sma_ranking": rankings.sma_ranking,
@@ -41,11 +42,20 @@ JOBS = {
     "console_top_rows": rankings.console_top_rows,
     "daily_backfill_rankings": outputs.daily_backfill_rankings,
     "poll_files_event_time_rankings": ingest.poll_files_event_time_rankings,
+    "sma_crossings": advice.sma_crossings,
+    "crossing_strategy_backtest": advice.crossing_strategy_backtest,
+    "advice_backtest": advice.advice_backtest,
+    "advice_restatements": advice.advice_restatements,
+    "merged_bar_history": history.merged_bar_history,
+    "bars_vendor_reconciliation": history.bars_vendor_reconciliation,
+    "listing_day_coverage": history.listing_day_coverage,
+    "daily_candles": history.daily_candles,
+    "unusual_volume": history.unusual_volume,
 }
 
 
 def test_every_sql_file_has_a_job():
-    assert sorted(p.stem for p in SQL_DIR.glob("*.sql")) == sorted(JOBS)
+    assert sorted(statements()) == sorted(JOBS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -53,7 +63,7 @@ def test_every_sql_file_has_a_job():
 def test_job_matches_sql(spark, data_dir, folder, name):
     tables = f"{data_dir}/{folder}"
     got = JOBS[name](spark, tables).toPandas()
-    want = duckdb_result(tables, (SQL_DIR / f"{name}.sql").read_text())
+    want = duckdb_result(tables, statement(name))
     if folder == "sf0.01":
         assert len(got) > 0 or name == "inconsistent_bars"
     rest = split_rank(got, want)
