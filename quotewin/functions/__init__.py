@@ -2,12 +2,14 @@
 
 from quotewin.functions.scalars import (
     EXCHANGE_TZ,
+    allow_repeated_keys,
     checked_sum,
     exchange_day,
     exchange_time,
     gain_loss,
     json_object,
     json_text,
+    json_value,
     rsi_score,
     rsi_signal,
     row_text,
@@ -21,12 +23,14 @@ from quotewin.functions.scalars import (
 
 __all__ = [
     "EXCHANGE_TZ",
+    "allow_repeated_keys",
     "checked_sum",
     "exchange_day",
     "exchange_time",
     "gain_loss",
     "json_object",
     "json_text",
+    "json_value",
     "rsi_score",
     "rsi_signal",
     "row_text",

@@ -6,7 +6,7 @@ whole-stage code generation and works the same in batch and streaming plans.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Quote times inside JSON are exchange wall time without a zone.
@@ -24,6 +24,9 @@ _NUMBER = (
     r"(-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[\s,\]}])"
 )
 
+# Leads a number's literal where it stands among texts; a character without a meaning of its own.
+_MARK = "\uE000"
+
 # Epoch as a zone-less timestamp, used to render instants as UTC text.
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -39,9 +42,10 @@ def trimmed(c: Column | str) -> Column:
 
 def to_price(c: Column | str) -> Column:
     """Text to double. Decimal text (spaces allowed) parses; anything else, such as
-    ``n/a``, ``NaN``, ``1e3`` or empty text, gives NULL."""
+    ``n/a``, ``NaN``, ``1e3`` or empty text, gives NULL. A number from :func:`json_value`
+    parses in any form that JSON allows."""
     t = trimmed(c)
-    return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+    return F.when(t.rlike(_DECIMAL) | t.startswith(_MARK), F.ltrim(t, F.lit(_MARK)).try_cast("double"))
 
 
 def to_volume(c: Column | str) -> Column:
@@ -85,27 +89,39 @@ def exchange_day(c: Column | str) -> Column:
 
 
 def strict_json(c: Column | str) -> Column:
-    """The text as a variant whose numbers are strings holding their literal, so that
+    """The text as a variant whose numbers are strings holding their marked literal, so that
     ``1.50`` and ``4e3`` keep their form. NULL unless the whole text is one JSON value:
-    single quotes, text after the value and an object that repeats a key are refused."""
+    single quotes and text after the value are refused. So is an object that repeats a key,
+    unless the session allows it (:func:`allow_repeated_keys`)."""
     t = trimmed(c)
-    kept = F.when(t.rlike(_NUMBER_FIELD), F.regexp_replace(t, _NUMBER, '$1"$2"')).otherwise(t)
+    kept = F.when(t.rlike(_NUMBER_FIELD), F.regexp_replace(t, _NUMBER, f'$1"{_MARK}$2"')).otherwise(t)
     # The parser stops after the first value; the closing mark shows that it read all text.
     whole = F.try_parse_json(F.concat(F.lit("["), kept, F.lit(',"end"]')))
     alone = (F.try_variant_get(whole, "$[1]", "string") == "end") & F.try_variant_get(whole, "$[2]", "variant").isNull()
     return F.when(alone, F.try_variant_get(whole, "$[0]", "variant"))
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Lets JSON objects repeat a key, as the format does; the last value counts. Spark takes
+    this as a setting of the session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_object(c: Column | str) -> Column:
     """The fields of a variant that is an object, else NULL."""
     return F.try_variant_get(_col(c), "$", "map<string,variant>")
 
 
-def json_text(c: Column | str, *path: str) -> Column:
-    """The text of a variant's field, found by its name at each level."""
+def json_value(c: Column | str, *path: str) -> Column:
+    """A variant's field, found by its name at each level, with the mark of a number."""
     return F.try_variant_get(_col(c), "$" + "".join(f"['{name}']" for name in path), "string")
 
 
+def json_text(c: Column | str, *path: str) -> Column:
+    """The text of a variant's field; of a number, its literal."""
+    return F.ltrim(json_value(c, *path), F.lit(_MARK))
+
+
 def gain_loss(close: Column | str, prev_close: Column | str) -> tuple[Column, Column]:
     """Splits a close-to-close change into a non-negative gain and loss. A NULL on
     either side gives 0 for both."""

@@ -9,11 +9,12 @@ else (``[]``, truncated text, a non-object) gives none and is set aside with a r
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewin.functions import json_object, json_text, strict_json, to_price, to_volume, wall_time
+from quotewin.functions import allow_repeated_keys, json_object, json_text, json_value, strict_json, to_price, to_volume, wall_time
 from quotewin.schemas import POLL_BAR_COLUMNS, POLL_LINES, PRICE_FIELDS
 
 #: Longer than any file can be older than the newest one, so that none is passed over.
@@ -95,6 +96,7 @@ def line_objects(lines: DataFrame) -> DataFrame:
     object elements with their 0-based position; a bare object is the single element at
     position 0. Each text is parsed once, in its own projection: Spark keeps a projection
     whose costly output is used more than once."""
+    allow_repeated_keys(lines.sparkSession)
     keep = list(lines.columns)
     parsed = lines.select(*keep, strict_json("value").alias("_json"))
     split = parsed.select(*keep, "_json", F.try_variant_get("_json", "$", "array<variant>").alias("_arr"))
@@ -105,13 +107,14 @@ def line_objects(lines: DataFrame) -> DataFrame:
     return split.select(*keep, F.size("_arr").alias("_n"), objects.alias("_objects"))
 
 
-def quote_texts(element: str) -> dict[str, Column]:
-    """The fields of a quote element as text, by column name."""
+def quote_texts(element: str, price: Callable[..., Column] = json_text) -> dict[str, Column]:
+    """The fields of a quote element as text, by column name. ``price`` reads the prices:
+    ``json_value`` tells numbers from text."""
     texts = {name: json_text(element, name) for name in ("symbol", "timestamp")}
-    return texts | {name: json_text(element, "priceData", name) for name in PRICE_FIELDS}
+    return texts | {name: (json_text if name == "volume" else price)(element, "priceData", name) for name in PRICE_FIELDS}
 
 
-def parse_poll_lines(lines: DataFrame) -> DataFrame:
+def parse_poll_lines(lines: DataFrame, price: Callable[..., Column] = json_text) -> DataFrame:
     """One row per quote of every line, each field kept as text: a JSON string as is,
     a JSON number as its literal, null or a missing field as NULL. Columns
     ``file_path, line_no, position, symbol, timestamp, open .. volume`` plus the
@@ -128,7 +131,7 @@ def parse_poll_lines(lines: DataFrame) -> DataFrame:
         "file_path",
         "line_no",
         F.col("_x.pos").cast("int").alias("position"),
-        *[text.alias(name) for name, text in quote_texts("_x.elem").items()],
+        *[text.alias(name) for name, text in quote_texts("_x.elem", price).items()],
         "modified_ts",
     )
 
@@ -162,7 +165,7 @@ def quotes_to_bars(quotes: DataFrame) -> DataFrame:
 
 def poll_bars(lines: DataFrame) -> DataFrame:
     """Lines to typed bars keyed by (file_path, line_no, position)."""
-    return quotes_to_bars(parse_poll_lines(lines)).select(*POLL_BAR_COLUMNS)
+    return quotes_to_bars(parse_poll_lines(lines, json_value)).select(*POLL_BAR_COLUMNS)
 
 
 def line_items(lines: DataFrame) -> DataFrame:
@@ -173,7 +176,7 @@ def line_items(lines: DataFrame) -> DataFrame:
     keep = ["file_path", "line_no", "modified_ts"]
     staged = line_objects(lines.select(*keep, "value"))
     rows = staged.select(*keep, F.explode_outer("_objects").alias("_x"))
-    quote = quote_texts("_x.elem")
+    quote = quote_texts("_x.elem", json_value)
     parsed = rows.select(
         *keep,
         F.col("_x.pos").cast("int").alias("position"),

@@ -157,3 +157,13 @@ def test_only_strict_json_counts_and_numbers_keep_their_form(spark):
     assert (quote["symbol"], quote["open"], quote["close"], quote["volume"]) == ("a: 1, b", "1.50", "12345678.5", "4e3")
     (bar,) = polls.poll_bars(lines).collect()
     assert (bar["open"], bar["close"], bar["volume"]) == (1.5, 12345678.5, None)
+
+
+def test_numbers_may_have_exponents_and_objects_repeated_keys(spark):
+    # A made-up line: JSON allows both, while a text with an exponent is no price.
+    value = '{"symbol": "X", "symbol": "UP", "priceData": {"open": 1.5E1, "high": "1.5E1", "low": 2, "volume": 4e3}}'
+    lines = spark.createDataFrame([("f", T0, 1, value)], POLL_LINES).select(*polls.LINE_COLS)
+    (bar,) = polls.poll_bars(lines).collect()
+    assert (bar["symbol"], bar["open"], bar["high"], bar["low"], bar["volume"]) == ("UP", 15.0, None, 2.0, None)
+    assert polls.bad_poll_lines(lines).count() == 0
+    assert polls.parse_poll_lines(lines).first()["open"] == "1.5E1"
