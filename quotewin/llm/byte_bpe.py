@@ -24,10 +24,8 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from quotewin.llm.texts import slices
 from quotewin.sources.tables import read_table
 
-#: Letters, digits and other signs with one leading space, white space, and the English
-#: contractions. No two alternatives that can start alike differ in order from the
-#: vocabulary's published pattern, and runs are possessive, which is only faster.
-PIECES = r" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
+#: The vocabulary's split pattern.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces remembered by a task before it starts anew; bounds its memory.
 REMEMBERED = 600_000
@@ -58,7 +56,7 @@ class ByteBpe:
         self.model = Tokenizer(models.BPE(vocab={self._mapped(t): r for t, r in ranks.items()}, merges=merges))
         self.model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()  # no byte maps to white space
         self.lengths = np.array([len(t) for t in self.tokens])
-        self.pieces = regex.compile(PIECES)
+        self.pieces = regex.compile(PATTERN)
         self.known: dict[str, bytes] = {}
 
     def _mapped(self, data: bytes) -> str:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quotewin.llm.texts import slices, utf8
+from quotewin.scratch import fresh_folder
 from quotewin.sources.tables import read_table
 
 ORDER = 3
@@ -106,17 +107,25 @@ class ContextTrees:
         return total
 
 
-def learn(docs: DataFrame, sample: int = SAMPLE) -> ContextTrees:
-    """Fits the trees to at most ``sample`` texts of each non-null language, chosen by a
-    hash of the document's id."""
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+def learn(docs: DataFrame, sample: int = SAMPLE, most_nodes: int = MOST_NODES) -> ContextTrees:
+    """Fits the trees to about ``sample`` texts of each non-null language, and no more, chosen
+    by a hash of the document's id. ``most_nodes`` bounds the model: of the sample's strings,
+    it holds the most frequent ones."""
+    spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "languages")
     usable = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    chosen = usable.select("doc_id", "lang").withColumn("nth", nth).where(F.col("nth") <= sample).select("doc_id")
-    counts = count_strings(usable.join(chosen, "doc_id", "left_semi"))
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("size"))
+    # The hash leaves few more than the sample of each language, so no task orders all its ids.
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    few = usable.select("doc_id", "lang").join(sizes, "lang").where(mark * F.col("size") < 1.2 * sample)
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    few.withColumn("nth", nth).where(F.col("nth") <= sample).select("doc_id").write.parquet(f"{folder}/chosen")
+    # Stored tables have known sizes: the few ids can go to the texts.
+    count_strings(usable.join(spark.read.parquet(f"{folder}/chosen"), "doc_id", "left_semi")).write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
     sums = counts.groupBy("string").agg(F.sum("n").alias("total"))
-    top = sums.orderBy(F.desc("total"), "string").limit(MOST_NODES + 1).collect()
+    top = sums.orderBy(F.desc("total"), "string").limit(most_nodes + 1).collect()
     # A string's parts are at least as frequent, so a threshold keeps them.
-    least = top[-1].total + 1 if len(top) > MOST_NODES else 1
+    least = top[-1].total + 1 if len(top) > most_nodes else 1
     kept = sums.where(F.col("total") >= least)
     return ContextTrees.build([tuple(r) for r in counts.join(kept, "string", "left_semi").select("lang", "string", "n").collect()])
 

@@ -84,7 +84,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, path: str) -> DataFrame:
     pairs = stored(pairs, f"{path}-pairs")
     used = pairs.select(*PLACE).union(pairs.select("first_doc", "first_line"))
     used = stored(used.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")), f"{path}-wanted")
-    lines = docs.join(used, "doc_id").select("doc_id", "wanted", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
+    lines = docs.select("doc_id", "text").join(used, "doc_id").select("doc_id", "wanted", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
     lines = lines.where(F.array_contains("wanted", F.col("line_no"))).select(*PLACE, "line")
     firsts = lines.select(F.col("doc_id").alias("first_doc"), F.col("line_no").alias("first_line"), F.col("line").alias("other"))
     sets = pairs.join(lines, PLACE).join(firsts, ["first_doc", "first_line"]).select(*PLACE, word_hashes("line").alias("words"), word_hashes("other").alias("others"))
@@ -137,20 +137,26 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return copies.unionByName(settled).unionByName(rest).distinct()
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, text, n_lines, n_removed``: every document without its repeated lines.
-    Blank lines stay, null texts stay null."""
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as the struct ``row``, its text without repeated lines, with
+    ``n_lines`` and ``n_removed``. Blank lines stay, null texts stay null."""
+    gone = repeated_lines(docs.select("doc_id", "text")).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
     gone = stored(gone, fresh_folder(docs.sparkSession, "repeated-lines"))
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("gone", i))
-    n_removed = F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone"))
-    return docs.select("doc_id", "text").join(gone, "doc_id", "left").select(
-        "doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"), n_removed.alias("n_removed"),
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(gone, "doc_id", "left")
+    lines, some = F.split("row.text", "\n"), F.col("gone").isNotNull()
+    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("gone", i)), "\n")
+    return rows.select(
+        F.col("row").withField("text", F.when(some, kept).otherwise(F.col("row.text"))).alias("row"),
+        F.when(F.col("row.text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
+        F.when(some, F.size("gone")).otherwise(0).alias("n_removed"),
     )
 
 
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, n_lines, n_removed``: every document without its repeated lines."""
+    return without_repeated_lines(docs.select("doc_id", "text")).select("row.*", "n_lines", "n_removed")
+
+
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, without the lines that an earlier line repeats."""
     return remove_repeated_lines(read_table(spark, tables_dir, "documents"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,6 @@ from pyspark.sql import functions as F
 from quotewin.llm.texts import SPACE, mixed, slices, utf8, words
 from quotewin.sources.tables import read_table
 
-#: Documents the classifier is fitted to: the sample's bound.
-LABELLED, UNLABELLED = 10_000, 4_000
 ROUNDS = 3
 FEATURES = 1 << 18
 #: A view passes on a label when it gives it at least this probability.
@@ -71,7 +70,7 @@ def page_view(part: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray, distin
 @lru_cache(maxsize=100_000)
 def hash_text(text: str) -> int:
     """A feature number for a metadata value, above those of the layout steps."""
-    return 1024 + int(mixed(words(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())]))[1][:1])[0] % (FEATURES - 1024))
+    return 1024 + crc32(text.encode()) % (FEATURES - 1024)
 
 
 @dataclass
@@ -150,15 +149,20 @@ def features(docs: DataFrame) -> DataFrame:
     return docs.select("text", "source", "lang", "label").mapInArrow(run, "label int, text array<int>, page array<int>")
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, labelled: int = 10_000, unlabelled: int = 4_000) -> QualityModel:
     """Co-trains on documents with a row in ``labels(doc_id, label)``, 1 for good and 0 for
-    bad, and on others without. Null labels count as none."""
+    bad, and on others without. Null labels count as none.
+
+    The model is fitted in the driver, to at most ``labelled`` and ``unlabelled`` documents of
+    the two kinds, chosen by a hash of their ids. Scores then cover all documents."""
     by_hash = [F.xxhash64("doc_id"), "doc_id"]
+    docs = docs.select("doc_id", "text", "source", "lang")
     labels = labels.where("label is not null").groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
     ids = docs.select("doc_id").distinct()
-    known = ids.join(labels, "doc_id").orderBy(*by_hash).limit(LABELLED)
-    others = ids.join(labels, "doc_id", "left_anti").orderBy(*by_hash).limit(UNLABELLED).withColumn("label", F.lit(-1))
-    rows = features(docs.join(known.unionByName(others), "doc_id")).toArrow()
+    known = ids.join(labels, "doc_id").orderBy(*by_hash).limit(labelled)
+    others = ids.join(labels, "doc_id", "left_anti").orderBy(*by_hash).limit(unlabelled).withColumn("label", F.lit(-1))
+    # The chosen ids are bounded in number, so they go to the texts and not the texts to them.
+    rows = features(docs.join(F.broadcast(known.unionByName(others)), "doc_id")).toArrow()
     label = np.asarray(rows["label"], np.int64)
     views = []
     for name in ("text", "page"):
@@ -178,17 +182,32 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return QualityModel(*models, calibrate(*logits, label[held_back]))
 
 
+def probabilities(part: pa.RecordBatch, model: QualityModel) -> np.ndarray:
+    """How likely each document of a batch is good. Blank and null texts hold nothing to
+    learn from and score 0."""
+    data, bounds = utf8(part.column("text"))
+    text, distinct = text_view(data, bounds)
+    page = page_view(part, data, bounds, distinct)
+    p = model.score(*(view.logits(*np.divmod(keys, FEATURES), part.num_rows) for view, keys in ((model.text, text), (model.page, page))))
+    return np.where(distinct > 0, p, 0.0)
+
+
+def good_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows of good documents as they are, with all their columns, in one pass."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            yield part.filter(pa.array(probabilities(part, model) >= REJECT_BELOW))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id``, the probability that it is good, and ``kept``. Blank and
-    null texts hold nothing to learn from and score 0."""
+    """``doc_id``, the probability that it is good, and ``kept``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            data, bounds = utf8(part.column("text"))
-            text, distinct = text_view(data, bounds)
-            page = page_view(part, data, bounds, distinct)
-            p = model.score(*(view.logits(*np.divmod(keys, FEATURES), part.num_rows) for view, keys in ((model.text, text), (model.page, page))))
-            p = np.where(distinct > 0, p, 0.0)
+            p = probabilities(part, model)
             yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "score": p, "kept": p >= REJECT_BELOW})
 
     return docs.select(F.col("doc_id").cast("long"), "text", "source", "lang").mapInArrow(run, "doc_id long, score double, kept boolean")
