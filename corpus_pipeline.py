@@ -18,15 +18,13 @@ from quotewin.sources.tables import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
     model = quality.fit(docs, quality.good_labels(read_table(spark, tables_dir, "labels")))
-    return docs.join(quality.score(docs, model).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return quality.good_documents(docs, model)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Takes out lines that an earlier line repeats, and documents that had no other."""
-    left = line_dedup.remove_repeated_lines(docs).where("n_removed = 0 or trim(text) <> ''").select("doc_id", F.col("text").alias("left_text"))
-    text = F.col("left_text")
-    changed = docs.join(left, "doc_id").withColumn("text", text)
-    return changed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    left = line_dedup.without_repeated_lines(docs).where("n_removed = 0 or trim(row.text) <> ''").select("row.*")
+    return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
