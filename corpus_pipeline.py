@@ -16,7 +16,9 @@ from quotewin.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops the documents that the quality classifier rejects."""
+    """Drops the documents that the quality classifier rejects. Whole texts travel between Spark
+    and Python here and in later stages, so the session's batches are kept short."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
     model = quality.fit(docs, quality.good_labels(read_table(spark, tables_dir, "labels")))
     return quality.good_documents(docs, model)
 
