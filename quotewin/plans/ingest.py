@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quotewin.operators.bars import late_rows
 from quotewin.operators.windows import duration_us
-from quotewin.plans.rankings import four_analyses, union_rankings
-from quotewin.scratch import fresh_folder, shared_root
+from quotewin.plans.rankings import ranking_rows
+from quotewin.scratch import fresh_folder, stored_once
 from quotewin.sinks.tables import utc_day
 from quotewin.sources import polls
 from quotewin.sources.tables import read_table, spread
@@ -59,27 +59,20 @@ def late_poll_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_rows(bars.select(*cols)).select(*cols, "window_end", "delay_seconds")
 
 
-def parsed_once(bars: DataFrame) -> DataFrame:
-    """Materializes parsed bars once in the shared checkpoint folder, so that several
-    analyses read typed rows instead of each parsing the JSON again."""
-    shared_root(bars.sparkSession)
-    return bars.checkpoint(eager=True)
-
-
 def poll_files_event_time_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four analyses over the bars of the poll files, windowed by bar time; a poll
     is a line."""
-    bars = parsed_once(polls.poll_bars(poll_lines(spark, tables_dir)))
-    return union_rankings(four_analyses(bars, "ts", POLL_ORDER, POLL_IDENTITY))
+    bars = stored_once(polls.poll_bars(poll_lines(spark, tables_dir)), "parsed-bars")
+    return ranking_rows(bars, "ts", POLL_ORDER, POLL_IDENTITY)
 
 
 def arrival_rankings(lines: DataFrame) -> DataFrame:
     """The four analyses over the bars of poll lines with windows chosen by arrival
     time, the gate counting every arrived line, bars or not: what the arrival-time
     stream emits, computed as one batch."""
-    bars = parsed_once(polls.poll_bars(lines))
+    bars = stored_once(polls.poll_bars(lines), "parsed-bars")
     arrived = lines.select("file_path", "line_no", F.col("modified_ts").alias("arrival_ts"))
-    return union_rankings(four_analyses(bars, "arrival_ts", POLL_ORDER, POLL_IDENTITY, gate_rows=arrived))
+    return ranking_rows(bars, "arrival_ts", POLL_ORDER, POLL_IDENTITY, arrived)
 
 
 def poll_files_arrival_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,8 +124,8 @@ def off_watchlist_quotes(lines: DataFrame, watchlists: DataFrame) -> DataFrame:
     collector when the file landed (entry active in [added_ts, removed_ts), removed_ts
     NULL meaning still active); symbols compare upper-cased and trimmed.
 
-    An anti join on (collector, symbol) with the time range as its condition; the
-    watchlist side is broadcast only after its size is checked."""
+    An anti join on (collector, symbol) with the time range as its condition; Spark sends
+    the watchlist around when it measures it as small."""
     bars = polls.poll_bars(lines).select(
         collector_of().alias("collector"), "file_path", "line_no", "position", "symbol", "ts", "arrival_ts"
     )

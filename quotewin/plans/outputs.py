@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewin.operators.windows import with_windows
-from quotewin.plans.rankings import ANALYSES, BAR_COLS, all_rankings, four_analyses, quote_bars, union_rankings
+from quotewin.plans.rankings import ANALYSES, BAR_COLS, all_rankings, four_analyses, quote_bars, ranking_rows
 from quotewin.scratch import fresh_folder
 from quotewin.schemas import QUOTE_BAR_COLUMNS
 from quotewin.sinks import tables, text_rankings
@@ -47,7 +47,7 @@ def rebuild_days(bars: DataFrame, path: str, first_day: date, last_day: date) ->
     # Midnight UTC as an instant, whatever the session time zone.
     start, end = [F.timestamp_seconds(F.lit(timegm(d.timetuple()))) for d in (first_day, last_day + timedelta(days=1))]
     held = bars.where((F.col("ts") >= start) & (F.col("ts") < end + F.expr("INTERVAL 10 MINUTES")))
-    ranked = union_rankings(four_analyses(held.select(*BAR_COLS)))
+    ranked = ranking_rows(held.select(*BAR_COLS))
     rows = ranked.where((F.col("window_start") >= start) & (F.col("window_start") < end)).withColumn("day", tables.utc_day("window_start"))
     days = bars.sparkSession.range((last_day - first_day).days + 1).select(
         F.explode(F.array(*[F.lit(a) for a in ANALYSES])).alias("analysis"),
@@ -80,7 +80,7 @@ def backfill_chosen_days(
     path = fresh_folder(spark, "backfill-days")
     bars = quote_bars(spark, tables_dir)
     early = bars.where(F.col("arrival_ts") < F.lit(landed_before).cast("timestamp"))
-    write_backfill(union_rankings(four_analyses(early.select(*BAR_COLS))), path)
+    write_backfill(ranking_rows(early.select(*BAR_COLS)), path)
     rebuild_days(bars, path, first_day, last_day)
     return read_backfill(spark, path)
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from quotewin.operators import indicators as ind
 from quotewin.operators.bars import dedupe_bars, latest_revision
-from quotewin.operators.ranking import top_symbols
+from quotewin.operators.ranking import rank_symbols, top_symbols
 from quotewin.operators.windows import poll_gate
+from quotewin.scratch import stored_once
 from quotewin.sources.tables import read_table
 
 ANALYSES = ("sma", "mps", "rsi", "hvt")
@@ -71,12 +72,27 @@ def as_ranking_rows(ranked: DataFrame, analysis: str) -> DataFrame:
     )
 
 
-def union_rankings(rankings: dict[str, DataFrame]) -> DataFrame:
-    parts = [as_ranking_rows(rankings[a], a) for a in ANALYSES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def ranking_rows(
+    bars: DataFrame,
+    time_col: str = "ts",
+    order_cols: Sequence[str] = ind.QUOTE_ORDER,
+    poll_cols: Sequence[str] = ind.QUOTE_POLL,
+    gate_rows: DataFrame | None = None,
+) -> DataFrame:
+    """The four analyses of one bars table in the long form. The moving average and the profit
+    rank the same means, so these are aggregated and shuffled once for both."""
+    means = ind.close_open_means(bars, ind.LENGTH, SLIDE["sma"], time_col)
+    ranked = rank_symbols(means.withColumn("profit", F.col("avg_close") - F.col("avg_open")), "avg_close", "sma_rank")
+    ranked = rank_symbols(ranked, "profit", "mps_rank")
+    both = [
+        F.struct(F.lit(a).alias("analysis"), F.col(value).alias("value"), F.col(f"{a}_rank").alias("rank"))
+        for a, value in (("sma", "avg_close"), ("mps", "profit"))
+    ]
+    shared = ranked.select("window_start", "window_end", "symbol", F.inline(F.array(*both)))
+    rest = four_analyses(bars, time_col, order_cols, poll_cols, gate_rows)
+    return shared.unionByName(as_ranking_rows(rest["rsi"], "rsi")).unionByName(as_ranking_rows(rest["hvt"], "hvt")).select(
+        "analysis", "window_start", "window_end", "symbol", "value", "rank"
+    )
 
 
 # ---------------------------------------------------------------- single analyses
@@ -197,13 +213,13 @@ def arrival_rankings_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four analyses with windows chosen by arrival time, so a late bar counts in
     the window where it lands."""
     bars = quote_bars(spark, tables_dir).select(*BAR_COLS)
-    return union_rankings(four_analyses(bars, time_col="arrival_ts"))
+    return ranking_rows(bars, "arrival_ts")
 
 
 def rankings_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four analyses over each bar once, at its latest revision."""
     kept = latest_revision(quote_bars(spark, tables_dir).select(*BAR_COLS), columns=BAR_COLS)
-    return union_rankings(four_analyses(kept))
+    return ranking_rows(stored_once(kept, "kept-bars"))
 
 
 def volume_ranking_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,7 +232,7 @@ def volume_ranking_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
 def all_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four analyses over the whole landed table, in the long form."""
     bars = quote_bars(spark, tables_dir).select(*BAR_COLS)
-    return union_rankings(four_analyses(bars))
+    return ranking_rows(bars)
 
 
 def dedupe_landed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotewin.operators import indicators as ind
 from quotewin.plans.outputs import read_backfill, rebuild_days, windowed_sql_view, write_backfill
-from quotewin.plans.rankings import four_analyses, sma_ranking, union_rankings
+from quotewin.plans.rankings import ranking_rows, sma_ranking
 from quotewin.scratch import fresh_folder
 from quotewin.sinks import tables, text_rankings
 from tests import sessions as S
@@ -40,7 +40,7 @@ def test_first_sma_line(spark, scratch):
 
 
 def test_backfill_rerun_keeps_rows_once(spark, scratch):
-    ranks = union_rankings(four_analyses(S.golden(spark)))
+    ranks = ranking_rows(S.golden(spark))
     write_backfill(ranks, scratch)
     write_backfill(ranks, scratch)
     back = spark.read.parquet(scratch)
@@ -67,7 +67,7 @@ def test_merge_is_order_free_and_idempotent(spark):
 def test_rebuilding_days_replaces_them_and_no_others(spark, scratch):
     first = S.golden_rows()
     second, third = [[(*r[:4], r[4] + timedelta(days=d), *r[5:]) for r in first] for d in (1, 2)]
-    write_backfill(union_rankings(four_analyses(S.bars(spark, first + second + third))), scratch)
+    write_backfill(ranking_rows(S.bars(spark, first + second + third)), scratch)
     before = read_backfill(spark, scratch).collect()
     # The second day is corrected, the third has lost its bars, the first is not chosen.
     doubled = [(*r[:8], r[8] * 2, *r[9:]) for r in second]
@@ -76,7 +76,7 @@ def test_rebuilding_days_replaces_them_and_no_others(spark, scratch):
         rebuild_days(now, scratch, date(2024, 1, 3), date(2024, 1, 4))
         after = read_backfill(spark, scratch).collect()
         kept = [r for r in before if r["day"] == date(2024, 1, 2)]
-        rebuilt = {(r["analysis"], r["window_start"], r["symbol"], r["value"], r["rank"]) for r in union_rankings(four_analyses(now)).collect()}
+        rebuilt = {(r["analysis"], r["window_start"], r["symbol"], r["value"], r["rank"]) for r in ranking_rows(now).collect()}
         assert sorted(r for r in after if r["day"] == date(2024, 1, 2)) == sorted(kept)
         assert {(r["analysis"], r["window_start"], r["symbol"], r["value"], r["rank"]) for r in after if r["day"] == date(2024, 1, 3)} == rebuilt
         assert {r["day"] for r in after} == {date(2024, 1, 2), date(2024, 1, 3)}

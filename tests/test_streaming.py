@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotewin.plans.ingest import POLL_IDENTITY, POLL_ORDER, arrival_rankings
-from quotewin.plans.rankings import METRIC, four_analyses, union_rankings
+from quotewin.plans.rankings import METRIC, ranking_rows
 from quotewin.schemas import POLL_LINES
 from quotewin.sinks.text_rankings import read_ranked
 from quotewin.sources.polls import bad_poll_lines, poll_bars, read_landing, stream_landing, stream_lines
@@ -99,7 +99,7 @@ def test_late_files_correct_windows_after_a_restart(spark, tmp_path, scratch, ti
     run()
     lines = read_landing(spark, root)
     if time_col == "ts":
-        batch = union_rankings(four_analyses(poll_bars(lines), "ts", POLL_ORDER, POLL_IDENTITY))
+        batch = ranking_rows(poll_bars(lines), "ts", POLL_ORDER, POLL_IDENTITY)
     else:
         batch = arrival_rankings(lines)
     assert_same_rankings(emitted(spark, scratch, ("rsi", "hvt")), batch.where("analysis in ('rsi', 'hvt')"))
