@@ -36,6 +36,8 @@ PASSAGES = 256
 #: Spaces searched while the documents are read once; more of them take further passes.
 SPACES = 8
 CLOSE = 0.25
+#: Passages of the items whose likeness is bounded together before each is worked out.
+NEIGHBOURS = 16
 SAME, SIMILAR = 0.8, 0.5
 
 
@@ -176,10 +178,17 @@ def common_subsequence(x: np.ndarray, y: np.ndarray) -> int:
     return int(row[-1])
 
 
+def repeated_share(item: np.ndarray, region: np.ndarray) -> float:
+    """The share of an item's words that occur in a region. Short ones, as nearly all are,
+    are compared word by word, which takes less time than sorting them."""
+    small = len(item) * len(region) < 1 << 16
+    return float(((item[:, None] == region).any(1) if small else np.isin(item, region)).mean())
+
+
 def holds(region: np.ndarray, item: np.ndarray) -> float:
     """The share of an item's words that a region repeats in order, or 0 when it is too
     small: under one half, or under 0.8 without the item's closing words in a row."""
-    if np.isin(item, region).mean() < SIMILAR:
+    if repeated_share(item, region) < SIMILAR:
         return 0.0
     share = common_subsequence(item, region) / len(item)
     answer = item[-max(2, len(item) // 5) :]
@@ -231,26 +240,69 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _placed(space: LatentSpace, items: pa.Table) -> tuple[LatentSpace, np.ndarray, np.ndarray, list[int], list[np.ndarray]]:
-    """The space as documents need it, the items' passages there, the row of ``items`` that
-    owns each passage, and each row's id and words."""
+@dataclass
+class Likeness:
+    """What each word of a passage adds to its likeness with every passage of the items. By
+    linearity, the sum over its words is the dot product of the two projections."""
+
+    space: LatentSpace
+    #: One row for each term with a direction, one column for each passage of the items.
+    shares: np.ndarray
+    #: The largest share among neighbouring passages. Their sums bound the likeness from above.
+    bounds: np.ndarray = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.bounds = np.maximum.reduceat(self.shares, np.arange(0, self.shares.shape[1], NEIGHBOURS), axis=1)
+
+    def close(self, hashes: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs of a text's passage and an item's with a cosine of at least ``CLOSE``, the
+        blocks' first words and the texts' first blocks."""
+        none = np.zeros(0, np.int64)
+        starts, first = _blocks(before)
+        term = _terms(hashes)
+        rows = self.space.row_of[term]
+        at = np.flatnonzero(rows >= 0)
+        if not len(at):
+            return none, none, starts, first
+        rows = rows[at]
+        least = CLOSE * np.sqrt(_passages(np.add.reduceat(self.space.length2[term], starts), first))
+        block = np.searchsorted(starts, at, "right") - 1
+        new = np.flatnonzero(np.diff(block, prepend=-1))
+        most = np.zeros((len(starts), self.bounds.shape[1]), np.float32)
+        most[block[new]] = np.add.reduceat(self.bounds[rows], new, axis=0)
+        # A little slack, as rounding must not rule out a passage.
+        hopeful = np.flatnonzero(_passages(most, first).max(axis=1) >= 0.999 * least)
+        ends = np.minimum(hopeful + 2, first[np.searchsorted(first, hopeful, "right")])
+        low = np.searchsorted(at, starts[hopeful])
+        sizes = np.searchsorted(at, np.append(starts, len(hashes))[ends]) - low
+        if not len(hopeful):
+            return none, none, starts, first
+        cuts = np.cumsum(sizes) - sizes
+        word = np.arange(sizes.sum()) + np.repeat(low - cuts, sizes)
+        passage, item = np.nonzero(np.add.reduceat(self.shares[rows[word]], cuts, axis=0) >= least[hopeful, None])
+        return hopeful[passage], item, starts, first
+
+
+def _placed(space: LatentSpace, items: pa.Table) -> tuple[Likeness, np.ndarray, list[int], list[np.ndarray]]:
+    """The likeness to the items' passages, the row of ``items`` that owns each passage, and
+    each row's id and words."""
     _, hashes, before = words(*utf8(items["text"].combine_chunks()))
     placed, _, first = space.place(hashes, before)
     _, all_words, bounds = words(*utf8(items["whole"].combine_chunks()))
     known = [all_words[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-    return space.lightened(hashes, before), placed, np.repeat(np.arange(len(known)), np.diff(first)), items["item_id"].to_pylist(), known
+    light = space.lightened(hashes, before)
+    return Likeness(light, light.terms[:, :-1] @ placed.T), np.repeat(np.arange(len(known)), np.diff(first)), items["item_id"].to_pylist(), known
 
 
-def _search(spaces: list[tuple[LatentSpace, np.ndarray, np.ndarray, list[int], list[np.ndarray]]]):
+def _search(spaces: list[tuple[Likeness, np.ndarray, list[int], list[np.ndarray]]]):
     """Compares all passages of a task's documents with the items of some spaces."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 1 << 18):
             _, own, counts = words(*utf8(part.column("text")))
             hits = []
-            for space, placed, owner, ids, known in spaces:
-                vectors, starts, heads = space.place(own, counts)
-                passage, item = np.nonzero(vectors @ placed.T >= CLOSE)
+            for likeness, owner, ids, known in spaces:
+                passage, item, starts, heads = likeness.close(own, counts)
                 doc = np.searchsorted(heads, passage, "right") - 1
                 rows: dict[tuple[int, int], float] = {}
                 for p, i, d in zip(passage.tolist(), owner[item].tolist(), doc.tolist()):
