@@ -4,11 +4,13 @@ A document is the set of its word shingles. Each band of minima puts it in one b
 documents that share a bucket are candidates, and a link counts only once the two full
 sets confirm it. Equal sets are one class from the start. In a bucket everyone is first
 compared with a few pivots, so a group of thousands of copies costs thousands of
-comparisons and not their square; only members that stay apart meet everyone else.
+comparisons and not their square. Only members that stay apart are held against everyone
+else in their buckets, by a few bits of their minima and of their rarest shingles.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +27,9 @@ from quotewin.sources.tables import read_table
 #: at 0.8 once in twenty thousand.
 BANDS, ROWS = 25, 5
 PIVOTS = 4
+#: Bits kept of each minimum, and the 64-bit values that hold them.
+BITS = 4
+PACKED = -(-BANDS * ROWS * BITS // 64)
 _RNG = np.random.default_rng(7)
 _FACTORS = _RNG.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _RNG.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64)
@@ -53,7 +58,8 @@ def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, n_shingles``, two sums that tell sets apart, and the hash of each band."""
+    """``doc_id, n_shingles``, two sums that tell sets apart, the hash of each band, and
+    a few bits of each minimum."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 1 << 19):
@@ -62,25 +68,30 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
             full, first = sizes > 0, bounds[:-1][sizes > 0]
             keys = np.zeros((len(sizes), 2), np.uint64)
             bands = np.zeros((len(sizes), BANDS), np.uint64)
+            minima = np.zeros((len(sizes), PACKED), np.uint64)
             if len(first):
                 keys[full, 0] = np.add.reduceat(values, first)
                 keys[full, 1] = np.add.reduceat(mixed(values ^ _SHIFTS[0]), first)
                 for i, (factor, shift) in enumerate(zip(_FACTORS, _SHIFTS)):
                     low = np.minimum.reduceat(values * factor + shift, first)
                     bands[full, i // ROWS] = mixed(bands[full, i // ROWS] + low + np.uint64(i))
-            signed = bands.view(np.int64)
-            lists = pa.ListArray.from_arrays(np.arange(0, signed.size + 1, BANDS, dtype=np.int32), signed.ravel())
+                    word, bit = divmod(i * BITS, 64)
+                    minima[full, word] |= (low >> np.uint64(8) & np.uint64((1 << BITS) - 1)) << np.uint64(bit)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id"), "n_shingles": sizes.astype(np.int64),
                 "key_1": keys[:, 0].copy().view(np.int64),
-                "key_2": keys[:, 1].copy().view(np.int64), "bands": lists,
+                "key_2": keys[:, 1].copy().view(np.int64), "bands": _lists(bands), "minima": _lists(minima),
             })
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, key_1 long, key_2 long, bands array<long>"
+        run, "doc_id long, n_shingles long, key_1 long, key_2 long, bands array<long>, minima array<long>"
     )
 
 
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), rows.view(np.int64).ravel())
+
+
 def full_sets(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id`` and ``shingles``, the whole set, to confirm links on."""
 
@@ -107,10 +118,9 @@ def _ordered(x: Column, y: Column) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
-def sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of an outside document and one of another component that can be alike. With
-    shingles ordered by rarity, such sets must share one of their rarest few, which a
-    passage that thousands of documents have in common is not among."""
+def rare_sketches(sets: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, few`` and four words of bits for each document's ``few`` rarest shingles.
+    Sets that are ``percent`` alike share so many of these that few bits differ."""
     each = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     common = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     ranked = each.join(common, "shingle", "left").groupBy("doc_id").agg(
@@ -118,19 +128,29 @@ def sharing_rare(sets: DataFrame, percent: int) -> DataFrame:
     )
     size = F.size("ranked")
     first = F.slice("ranked", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
-    # Four words of bits for the rare shingles: sets that differ in many of them show it.
     bits = [F.expr(f"aggregate(first, 0L, (a, r) -> if((r.shingle >> 6 & 3) = {i}, a | shiftleft(1L, cast(r.shingle & 63 as int)), a)) as bits_{i}") for i in range(4)]
-    ranked = ranked.select("doc_id", size.alias("size"), first.alias("first")).select("doc_id", "size", F.size("first").alias("few"), *bits, "first")
-    rare = ranked.withColumn("r", F.explode("first")).where("r.n > 1").withColumn("shingle", F.col("r.shingle")).drop("first", "r")
-    rare = rare.join(sets.select("doc_id", "component", "outside"), "doc_id")
-    x, y = rare.where("outside").alias("x"), rare.alias("y")
-    need = f"ceil({percent} * (x.size + y.size) / {100 + percent})"
-    differ = " + ".join(f"bit_count(x.bits_{i} ^ y.bits_{i})" for i in range(4))
-    alike = F.expr(
-        f"x.shingle = y.shingle and x.component <> y.component and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
-        f" and {differ} <= x.few + y.few - 2 * greatest(0, least(x.few - x.size, y.few - y.size) + {need})"
-    )
-    return x.join(y, alike).select(*_ordered(F.col("x.doc_id"), F.col("y.doc_id")))
+    return ranked.select("doc_id", first.alias("first")).select("doc_id", F.size("first").alias("few"), *bits)
+
+
+def still_apart(members: DataFrame, signed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one bucket that lie in different components and whose minima and rare
+    shingles leave room for a link. A pair of several buckets comes out once, in the smallest. Two documents that are
+    ``percent`` alike differ in more bits than allowed about once in ten million times."""
+    apart = 1 - percent / 100
+    most = BITS / 2 * apart * BANDS * ROWS
+    most += 6 * math.sqrt(BANDS * ROWS * (apart * BITS * (BITS + 1) / 4 - (apart * BITS / 2) ** 2))
+    buckets = members.groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets"))
+    rows = members.join(buckets, "doc_id").join(signed.select("doc_id", "n_shingles", "minima"), "doc_id").join(sketches, "doc_id")
+    need = f"ceil({percent} * (x.n_shingles + y.n_shingles) / {100 + percent})"
+    shared = f"greatest(0, least(x.few - x.n_shingles, y.few - y.n_shingles) + {need})"
+    rare = " + ".join(f"bit_count(x.bits_{i} ^ y.bits_{i})" for i in range(4))
+    differ = " + ".join(f"bit_count(x.minima[{i}] ^ y.minima[{i}])" for i in range(PACKED))
+    return rows.where("component <> main").alias("x").join(rows.alias("y"), F.expr(
+        "x.bucket = y.bucket and x.component <> y.component and (y.component = y.main or x.doc_id < y.doc_id)"
+        f" and 100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)"
+        f" and {rare} <= x.few + y.few - 2 * {shared} and {differ} <= {math.ceil(most)}"
+        " and array_min(array_intersect(x.buckets, y.buckets)) = x.bucket"
+    )).select(*_ordered(F.col("x.doc_id"), F.col("y.doc_id")))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -160,7 +180,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = stored(confirmed(pairs, sets, percent), "links")
 
     # Buckets whose members are still apart: those outside the bucket's main component
-    # meet one other member drawn from it, and then everyone they share a rare shingle with.
+    # meet one other member drawn from it, and then everyone there who can be alike.
     for turn in ("drawn", "rest"):
         found = components(links).withColumnRenamed("node", "doc_id")
         placed = shared.where("n > 2").join(found, "doc_id", "left").select(
@@ -174,8 +194,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             others = apart.where("component = main").groupBy("bucket").agg(drawn).select("bucket", F.col("d.doc_id").alias("other"))
             met = apart.where("component <> main").join(others, "bucket").select(*_ordered(F.col("doc_id"), F.col("other")))
         else:
-            people = apart.groupBy("doc_id", "component").agg(F.max(F.expr("component <> main")).alias("outside"))
-            met = sharing_rare(sets.join(people, "doc_id"), percent)
+            sketches = rare_sketches(sets.join(apart, "doc_id", "left_semi"), percent)
+            met = still_apart(apart, signed, sketches, percent)
         fresh = stored(met.distinct().join(pairs, ["a", "b"], "left_anti"), f"pairs-{turn}")
         pairs, links = pairs.unionByName(fresh), links.unionByName(stored(confirmed(fresh, sets, percent), f"links-{turn}"))
     found = components(links)
@@ -184,7 +204,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         *key, F.coalesce("component", "first_id").alias("component_id")
     )
     component = F.coalesce("component_id", "doc_id")
-    return signed.drop("bands").join(named, key, "left").select(
+    return signed.drop("bands", "minima").join(named, key, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
     )
 
