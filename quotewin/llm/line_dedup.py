@@ -22,6 +22,7 @@ from quotewin.sources.tables import read_table
 #: Word frequencies are kept for this many hash groups; they only set the order of words.
 GROUPS = 1 << 16
 PLACE = ["doc_id", "line_no"]
+BLANKS = " \t\r\f\x0b"
 SKETCH = ["n", "bits_0", "bits_1"]
 
 
@@ -47,21 +48,24 @@ def rarity(docs: DataFrame) -> Column:
     return F.split(F.lit(",".join(steps)), ",").cast("array<long>")
 
 
-def measured(lines: DataFrame, steps: Column) -> DataFrame:
-    """Each line that has words, with their number ``n``, the rarest ones that any line at
-    least 0.8 alike must share one of, its smallest and largest hash, and a sketch: for each
-    of 128 bits whether an odd number of words falls on it. Two sketches differ in no more
-    bits than the sets do in words."""
+def distinct_lines(lines: DataFrame, steps: Column) -> DataFrame:
+    """The first of each group of equal lines, with its number of words ``n``, the rarest ones
+    that any line at least 0.8 alike must share one of, its smallest and largest hash, and a
+    sketch: for each of 128 bits whether an odd number of words falls on it. Two sketches
+    differ in no more bits than the sets do in words.
+
+    Copies meet before anything is shuffled, so a line that makes up much of the table costs
+    each task one row."""
     by_rarity = F.transform("words", lambda h: F.shiftleft(F.get(steps, h.bitwiseAND(GROUPS - 1).cast("int")), 32).bitwiseOR(h.bitwiseAND((1 << 32) - 1)))
     bits = [F.expr(f"aggregate(words, 0L, (a, h) -> if((h & 64) = {64 * i}, a ^ shiftleft(1L, cast(h & 63 as int)), a))").alias(f"bits_{i}") for i in (0, 1)]
     return (
-        lines.where(F.col("line").rlike("[^ \\t\\r\\f\\x0B]"))
-        .select(*PLACE, F.xxhash64("line").alias("copy"), F.length("line").alias("length"), word_hashes("line").alias("words"))
+        lines.select(*PLACE, F.xxhash64("line").alias("copy"), F.length("line").alias("length"), word_hashes("line").alias("words"))
         .withColumn("n", F.size("words"))
-        .select(
-            *PLACE, "copy", "length", "n", F.array_min("words").alias("low"), F.array_max("words").alias("high"), *bits,
+        .select("copy", "length", F.struct(
+            *PLACE, "n", F.array_min("words").alias("low"), F.array_max("words").alias("high"), *bits,
             F.slice(F.sort_array(by_rarity), F.lit(1), F.expr("n - (4 * n + 4) div 5 + 1").cast("int")).alias("prefix"),
-        )
+        ).alias("line"))
+        .groupBy("copy", "length").agg(F.min("line").alias("line")).select("line.*")
     )
 
 
@@ -125,12 +129,9 @@ def _places() -> list[Column]:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, line_no`` of every line that an earlier one repeats."""
     folder = fresh_folder(docs.sparkSession, "lines")
-    lines = stored(measured(lines_of(docs), rarity(docs)), f"{folder}/lines")
-    # Equal lines first: one common line may make up much of the table.
-    firsts = lines.groupBy("copy", "length").agg(F.min(F.struct(*PLACE)).alias("at")).select("at.*")
-    firsts = stored(firsts, f"{folder}/firsts")
-    distinct = lines.join(firsts, PLACE, "left_semi")
-    copies = lines.select(*PLACE).join(firsts, PLACE, "left_anti")
+    lines = lines_of(docs).where(F.trim("line", F.lit(BLANKS)) != "")
+    distinct = stored(distinct_lines(lines, rarity(docs)), f"{folder}/distinct")
+    copies = lines.select(*PLACE).join(distinct, PLACE, "left_anti")
     settled = stored(confirmed(near_neighbours(distinct), docs, f"{folder}/near"), f"{folder}/settled")
     marked = distinct.join(settled.withColumn("settled", F.lit(1)), PLACE, "left").withColumn("settled", F.coalesce("settled", F.lit(0)))
     rest = confirmed(sharing_rare(marked), docs, f"{folder}/rare")
