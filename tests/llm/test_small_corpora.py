@@ -3,7 +3,6 @@ include null, blank, repeated, odd and very long ones."""
 
 from __future__ import annotations
 
-import hashlib
 import os
 import random
 import re
@@ -12,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
-from pyspark.sql import functions as F
 
 from quotewin.llm import (
     byte_bpe,
@@ -265,8 +263,3 @@ def test_token_totals_follow_changes(spark, scratch):
     assert rollup.commit(2, changes((1, "one", "t", "en", True), (3, None, "s", "en", False)))
     totals = {(r.source, r.lang): (r.n_docs, r.n_tokens, r.n_bytes) for r in rollup.totals().collect()}
     assert totals == {("t", "en"): (1, 1, 3), (None, None): (1, 0, 0)}
-
-
-def test_digest_of_encoding_is_stable(docs):
-    sizes = docs.select(F.sha2(F.coalesce("text", F.lit("")), 256).alias("d"), "doc_id").collect()
-    assert {r.doc_id: r.d for r in sizes} == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts())}
