@@ -97,7 +97,11 @@ def test_stored_lines_parse_into_whole_files(spark, data_dir):
     parsed = polls.parse_poll_lines(lines).select("file_path", "line_no").distinct().count()
     bad = polls.bad_poll_lines(lines).count()
     assert parsed + bad == lines.select("file_path", "line_no").distinct().count()
-    assert polls.poll_bars(lines).where(F.col("ts").isNull()).count() >= 0
+    quotes, bars = polls.parse_poll_lines(lines), polls.poll_bars(lines)
+    key = ["file_path", "line_no", "position"]
+    assert bars.count() == quotes.count()
+    undated = quotes.where(F.col("timestamp").isNull()).select(*key)
+    assert undated.exceptAll(bars.where(F.col("ts").isNull()).select(*key)).count() == 0
 
 
 def test_collector_poll_gaps_match_a_direct_computation(spark, data_dir):
