@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from quotewin.operators import advice
+from quotewin.operators import advice, indicators as ind
 from quotewin.operators.windows import by_symbol, common_step, windows_of_steps, with_windows
 from tests import sessions as S
 
@@ -31,6 +31,12 @@ def test_each_window_comes_up_once_with_its_steps(spark, length, slide):
     assert sorted(map(str, got)) == sorted(map(str, want))
 
 
+def test_relative_strength_does_not_copy_bars_into_their_windows(spark):
+    ranked = ind.relative_strength(S.golden(spark))
+    plan = spark._jvm.PythonSQLUtils.explainString(ranked._jdf.queryExecution(), "simple")
+    assert "Expand" not in plan
+
+
 def test_one_summary_serves_all_window_lengths(spark):
     closes = [10, 12, 9, None, 14, 8, 8, 15, 7, 16, 6, 17]
     rows = [(i, i, "A", S.START + timedelta(minutes=4 * i), None if c is None else float(c)) for i, c in enumerate(closes)]
