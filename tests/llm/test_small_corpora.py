@@ -95,6 +95,15 @@ def test_merged_transforms_group_equal_strings():
         at += len(segment)
 
 
+def test_suffixes_are_ordered_by_several_bytes_a_pass(monkeypatch):
+    passes, sort = [], substring_dedup.by_symbol
+    monkeypatch.setattr(substring_dedup, "by_symbol", lambda symbols: passes.append(len(symbols)) or sort(symbols))
+    text = np.random.default_rng(0).integers(97, 99, 300, dtype=np.uint8)
+    ring = bytes(text) * 2
+    strings = [ring[i : i + 50] for i in substring_dedup.shard_order(text)]
+    assert strings == sorted(strings) and len(passes) == 13
+
+
 def test_shards(docs, none, scratch):
     measured = sharding.measure(docs, 64)
     placed = sharding.assign(measured, sharding.edit_map(measured, scratch, 1, 64, 3)).collect()
