@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quotewin.scratch import fresh_folder
+from quotewin.scratch import fresh_folder, shuffles_removed
 from quotewin.sources.tables import read_table
 
 #: Word frequencies are kept for this many hash groups; they only set the order of words.
@@ -75,7 +75,8 @@ def possible(a: str, b: str) -> str:
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Writes a table and reads it back. A later join then knows its size, and leaves the
     texts where they are when Spark finds it small enough to send around."""
-    df.write.parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
