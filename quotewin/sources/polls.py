@@ -148,6 +148,23 @@ def bad_poll_lines(lines: DataFrame) -> DataFrame:
     return rows.where(F.col("_x").isNull()).select("file_path", "line_no", "modified_ts", reason.alias("reason"), "value")
 
 
+def quotes_and_bad_lines(lines: DataFrame) -> DataFrame:
+    """The quotes of every line as text, and the lines that give none, from one parse. Only the
+    latter have a ``reason`` and ``value``, which are those of :func:`bad_poll_lines`."""
+    staged = line_objects(lines.select(*LINE_COLS))
+    rows = staged.select(*LINE_COLS, "_n", F.explode_outer("_objects").alias("_x"))
+    bad = F.col("_x").isNull()
+    return rows.select(
+        "file_path",
+        "line_no",
+        F.col("_x.pos").cast("int").alias("position"),
+        *[text.alias(name) for name, text in quote_texts("_x.elem", json_value).items()],
+        "modified_ts",
+        F.when(bad & (F.col("_n") == 0), "empty").when(bad, "invalid").alias("reason"),
+        F.when(bad, F.col("value")).alias("value"),
+    )
+
+
 def quotes_to_bars(quotes: DataFrame) -> DataFrame:
     """Typed bars from text quotes: prices to double, volume to its integer part,
     the time text read as exchange wall time, arrival time from the line."""

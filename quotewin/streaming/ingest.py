@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewin.schemas import QUOTE_BARS
+from quotewin.schemas import POLL_BAR_COLUMNS, QUOTE_BARS
 from quotewin.sinks.tables import merge_latest
-from quotewin.sources.polls import NO_FILE_TOO_OLD, bad_poll_lines, poll_bars, stream_landing
+from quotewin.sources.polls import NO_FILE_TOO_OLD, quotes_and_bad_lines, quotes_to_bars, stream_landing
 
 
 def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
@@ -36,12 +36,14 @@ def ingest_lines(lines: DataFrame, out: str, every: str | None = None):
     ``every=None`` processes what is present now and stops."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
+        parsed = quotes_and_bad_lines(batch).persist()
         try:
-            _write_epoch(poll_bars(batch), f"{out}/bars", epoch_id)
-            _write_epoch(bad_poll_lines(batch), f"{out}/bad_lines", epoch_id)
+            bars = quotes_to_bars(parsed.where("reason is null")).select(*POLL_BAR_COLUMNS)
+            _write_epoch(bars, f"{out}/bars", epoch_id)
+            bad = parsed.where("reason is not null").select("file_path", "line_no", "modified_ts", "reason", "value")
+            _write_epoch(bad, f"{out}/bad_lines", epoch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     writer = (
         lines.writeStream.option("checkpointLocation", f"{out}/checkpoint_dir/ingest")

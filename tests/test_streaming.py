@@ -15,6 +15,7 @@ from quotewin.plans.ingest import POLL_IDENTITY, POLL_ORDER, arrival_rankings
 from quotewin.plans.rankings import METRIC, ranking_rows
 from quotewin.schemas import POLL_LINES
 from quotewin.sinks.text_rankings import read_ranked
+from quotewin.sources import polls
 from quotewin.sources.polls import bad_poll_lines, poll_bars, read_landing, stream_landing, stream_lines
 from quotewin.streaming import analyses as sa
 from quotewin.streaming import ingest as si
@@ -135,6 +136,18 @@ def made_up_lines(seed, count=60):
     return lines
 
 
+def test_ingest_parses_each_line_once(spark, scratch, monkeypatch):
+    parsed, parse = [], polls.line_objects
+    monkeypatch.setattr(polls, "line_objects", lambda lines: parsed.append(lines) or parse(lines))
+    lines = spark.createDataFrame(made_up_lines(2), POLL_LINES)
+    lines.coalesce(1).write.parquet(f"{scratch}/lines")
+    si.ingest_lines(stream_lines(spark, f"{scratch}/lines"), f"{scratch}/out").awaitTermination()
+    assert len(parsed) == 1
+    for table, batch in (("bars", poll_bars(lines)), ("bad_lines", bad_poll_lines(lines))):
+        got = si.read_epochs(spark, f"{scratch}/out/{table}").collect()
+        assert sorted(map(str, got)) == sorted(map(str, batch.collect())) and got
+
+
 @pytest.mark.parametrize("in_order", [True, False])
 def test_each_late_quote_is_stored_once(spark, scratch, in_order):
     lines = made_up_lines(1)
