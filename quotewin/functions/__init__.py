@@ -17,6 +17,7 @@ from quotewin.functions.scalars import (
     to_price,
     to_volume,
     trimmed,
+    unmarked,
     utc_text,
     wall_time,
 )
@@ -38,6 +39,7 @@ __all__ = [
     "to_price",
     "to_volume",
     "trimmed",
+    "unmarked",
     "utc_text",
     "wall_time",
 ]

@@ -9,18 +9,19 @@ else (``[]``, truncated text, a non-object) gives none and is set aside with a r
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewin.functions import allow_repeated_keys, json_object, json_text, json_value, strict_json, to_price, to_volume, wall_time
+from quotewin.functions import allow_repeated_keys, strict_json, to_price, to_volume, unmarked, wall_time
 from quotewin.schemas import POLL_BAR_COLUMNS, POLL_LINES, PRICE_FIELDS
 
 #: Longer than any file can be older than the newest one, so that none is passed over.
 NO_FILE_TOO_OLD = "100000d"
 
 LINE_COLS = ["file_path", "line_no", "modified_ts", "value"]
+#: The fields that are read of a quote, all as text.
+QUOTE = f"struct<symbol:string,timestamp:string,priceData:struct<{','.join(f'{name}:string' for name in PRICE_FIELDS)}>>"
 QUOTE_TEXT_COLS = ["symbol", "timestamp", *PRICE_FIELDS]
 
 
@@ -92,29 +93,31 @@ def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None)
 
 
 def line_objects(lines: DataFrame) -> DataFrame:
-    """Adds ``_n``, the number of elements when the line is an array, and ``_objects``, its
-    object elements with their 0-based position; a bare object is the single element at
-    position 0. Each text is parsed once, in its own projection: Spark keeps a projection
-    whose costly output is used more than once."""
+    """Adds ``_n``, the number of elements when the line is an array, and ``_objects``, the
+    quotes of its object elements with their 0-based position; a bare object is the single
+    element at position 0. Each text is parsed once, in its own projection: Spark keeps a
+    projection whose costly output is used more than once. All fields of a line are taken out
+    together, without a copy of each element."""
     allow_repeated_keys(lines.sparkSession)
     keep = list(lines.columns)
     parsed = lines.select(*keep, strict_json("value").alias("_json"))
-    split = parsed.select(*keep, "_json", F.try_variant_get("_json", "$", "array<variant>").alias("_arr"))
-    indexed = F.when(
-        F.col("_arr").isNotNull(), F.transform("_arr", lambda e, i: F.struct(i.alias("pos"), e.alias("elem")))
-    ).otherwise(F.array(F.struct(F.lit(0).alias("pos"), F.col("_json").alias("elem"))))
-    objects = F.filter(indexed, lambda x: json_object(x["elem"]).isNotNull())
+    # An element that is no object gives NULL, and so does a field that is missing.
+    split = parsed.select(*keep, "_json", F.try_variant_get("_json", "$", f"array<{QUOTE}>").alias("_arr"))
+    quotes = F.when(F.col("_arr").isNotNull(), F.col("_arr")).otherwise(F.array(F.try_variant_get("_json", "$", QUOTE)))
+    indexed = F.transform(quotes, lambda e, i: F.struct(i.alias("pos"), e.alias("quote")))
+    objects = F.filter(indexed, lambda x: x["quote"].isNotNull())
     return split.select(*keep, F.size("_arr").alias("_n"), objects.alias("_objects"))
 
 
-def quote_texts(element: str, price: Callable[..., Column] = json_text) -> dict[str, Column]:
-    """The fields of a quote element as text, by column name. ``price`` reads the prices:
-    ``json_value`` tells numbers from text."""
-    texts = {name: json_text(element, name) for name in ("symbol", "timestamp")}
-    return texts | {name: (json_text if name == "volume" else price)(element, "priceData", name) for name in PRICE_FIELDS}
+def quote_texts(quote: str, marked: bool = False) -> dict[str, Column]:
+    """The fields of a quote as text, by column name. ``marked`` prices tell numbers from
+    text, as :func:`json_value` does."""
+    texts = {name: unmarked(f"{quote}.{name}") for name in ("symbol", "timestamp")}
+    prices = {name: F.col(f"{quote}.priceData.{name}") for name in PRICE_FIELDS}
+    return texts | {name: price if marked and name != "volume" else unmarked(price) for name, price in prices.items()}
 
 
-def parse_poll_lines(lines: DataFrame, price: Callable[..., Column] = json_text) -> DataFrame:
+def parse_poll_lines(lines: DataFrame, marked: bool = False) -> DataFrame:
     """One row per quote of every line, each field kept as text: a JSON string as is,
     a JSON number as its literal, null or a missing field as NULL. Columns
     ``file_path, line_no, position, symbol, timestamp, open .. volume`` plus the
@@ -131,7 +134,7 @@ def parse_poll_lines(lines: DataFrame, price: Callable[..., Column] = json_text)
         "file_path",
         "line_no",
         F.col("_x.pos").cast("int").alias("position"),
-        *[text.alias(name) for name, text in quote_texts("_x.elem", price).items()],
+        *[text.alias(name) for name, text in quote_texts("_x.quote", marked).items()],
         "modified_ts",
     )
 
@@ -158,7 +161,7 @@ def quotes_and_bad_lines(lines: DataFrame) -> DataFrame:
         "file_path",
         "line_no",
         F.col("_x.pos").cast("int").alias("position"),
-        *[text.alias(name) for name, text in quote_texts("_x.elem", json_value).items()],
+        *[text.alias(name) for name, text in quote_texts("_x.quote", marked=True).items()],
         "modified_ts",
         F.when(bad & (F.col("_n") == 0), "empty").when(bad, "invalid").alias("reason"),
         F.when(bad, F.col("value")).alias("value"),
@@ -182,7 +185,7 @@ def quotes_to_bars(quotes: DataFrame) -> DataFrame:
 
 def poll_bars(lines: DataFrame) -> DataFrame:
     """Lines to typed bars keyed by (file_path, line_no, position)."""
-    return quotes_to_bars(parse_poll_lines(lines, json_value)).select(*POLL_BAR_COLUMNS)
+    return quotes_to_bars(parse_poll_lines(lines, marked=True)).select(*POLL_BAR_COLUMNS)
 
 
 def line_items(lines: DataFrame) -> DataFrame:
@@ -193,7 +196,7 @@ def line_items(lines: DataFrame) -> DataFrame:
     keep = ["file_path", "line_no", "modified_ts"]
     staged = line_objects(lines.select(*keep, "value"))
     rows = staged.select(*keep, F.explode_outer("_objects").alias("_x"))
-    quote = quote_texts("_x.elem", json_value)
+    quote = quote_texts("_x.quote", marked=True)
     parsed = rows.select(
         *keep,
         F.col("_x.pos").cast("int").alias("position"),

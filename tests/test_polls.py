@@ -171,3 +171,10 @@ def test_numbers_may_have_exponents_and_objects_repeated_keys(spark):
     assert (bar["symbol"], bar["open"], bar["high"], bar["low"], bar["volume"]) == ("UP", 15.0, None, 2.0, None)
     assert polls.bad_poll_lines(lines).count() == 0
     assert polls.parse_poll_lines(lines).first()["open"] == "1.5E1"
+
+
+def test_fields_of_a_line_are_taken_out_together(spark):
+    """Above the step that gives each quote its row, no quote is looked into again."""
+    plan = polls.line_items(lines_df(spark))._jdf.queryExecution().optimizedPlan().toString()
+    above, line = plan.split("Generate ", 1)
+    assert "variant_get" in line and "variant_get" not in above
