@@ -43,8 +43,11 @@ def write_ranked(ranked: DataFrame, out: str, analysis: str) -> str:
     """Writes one ordered text file per window of one analysis under ``<out>/<analysis>``."""
     path = f"{out.rstrip('/')}/{analysis}"
     lines = ranking_lines(ranked, analysis)
+    # Opening the files takes longer than filling them. A fixed number of partitions keeps Spark
+    # from joining them into a few tasks that open thousands of files each.
+    tasks = int(ranked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        lines.repartition("window_key")
+        lines.repartition(tasks, "window_key")
         .sortWithinPartitions("window_key", "rank")
         .select("window_key", "line")
         .write.mode("overwrite")

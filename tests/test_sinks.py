@@ -88,3 +88,12 @@ def test_moving_average_as_sql_equals_the_ranking(spark, data_dir):
     ranked = sma_ranking(spark, f"{data_dir}/sf0.001").withColumn("avg_closing_price", F.round("avg_closing_price", 6))
     assert by_sql.count() == ranked.count() > 0
     assert by_sql.select(*columns).exceptAll(ranked.select(*columns)).isEmpty()
+
+
+def test_several_tasks_write_the_files_of_many_windows(spark, scratch):
+    end = F.timestamp_seconds(F.col("id") * 300)
+    ranked = spark.range(40).select(end.alias("window_end"), F.lit("UP").alias("symbol"), F.lit(1).alias("rank"), F.lit(5).alias("total_volume"))
+    path = text_rankings.write_ranked(ranked, scratch, "hvt")
+    files = [r[0].rsplit("/", 1)[-1] for r in spark.read.text(path).select("_metadata.file_path").collect()]
+    assert len(files) == 40
+    assert len({name.split("-")[1] for name in files}) > 1
